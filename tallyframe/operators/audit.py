@@ -92,7 +92,7 @@ def category_outliers(payments: DataFrame) -> DataFrame:
         "payment_id",
         F.coalesce("expense_category", F.lit(UNKNOWN_CATEGORY)).alias("_cat"),
         log1p_clipped("check_amount").alias("_x"),
-    )
+    ).cache()
     med = exact_quantiles(x, "_x", {"_med": 0.5}, by=["_cat"]).select("_cat", "_med")
     dev = x.join(med, "_cat").withColumn("_dev", F.abs(F.col("_x") - F.col("_med")))
     mad = exact_quantiles(dev, "_dev", {"_mad": 0.5}, by=["_cat"]).select("_cat", "_mad")

@@ -45,23 +45,6 @@ def average_path_length(n: np.ndarray | float) -> np.ndarray:
     return out
 
 
-def standardize(df: DataFrame, columns: list[str], suffix: str = "") -> DataFrame:
-    """(x - mean) / population sd over all rows; a constant column divides by 1."""
-    stats = df.agg(
-        *[F.avg(c).alias(f"_m_{c}") for c in columns],
-        *[F.stddev_pop(c).alias(f"_s_{c}") for c in columns],
-    )
-    joined = df.crossJoin(F.broadcast(stats))
-    cols = {}
-    for c in columns:
-        sd = F.col(f"_s_{c}")
-        cols[f"{c}{suffix}"] = (F.col(c) - F.col(f"_m_{c}")) / F.when(
-            sd.isNull() | (sd == 0), F.lit(1.0)
-        ).otherwise(sd)
-    out = joined.withColumns(cols)
-    return out.drop(*[f"_m_{c}" for c in columns], *[f"_s_{c}" for c in columns])
-
-
 def _grower(features: list[str], seed: int, max_depth: int, id_col: str):
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(id_col, kind="mergesort")

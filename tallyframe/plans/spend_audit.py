@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ..operators import audit as ops
 from ..operators import spend_patterns as patterns
-from ..operators.forest import fit_isolation_forest, score_isolation_forest, standardize
+from ..functions.stats import standardize
+from ..operators.forest import fit_isolation_forest, score_isolation_forest
 from ..sources.tables import read_table
 
 FEATURES = [

@@ -12,7 +12,7 @@ from ..operators import segments as ops
 from ..sources.tables import read_table
 
 K_RANGE = range(2, 9)
-BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED = 20, 42
+BOOTSTRAP_REPLICATES, BOOTSTRAP_SEED = 10, 42
 
 
 def clean_survey(spark: SparkSession, base: str) -> DataFrame:

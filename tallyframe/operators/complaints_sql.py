@@ -144,3 +144,132 @@ SELECT
 FROM (SELECT 1) AS one
 LEFT JOIN queue q ON q.risk_rank = 1
 """
+
+COMPLAINT_GROUPING_TOTALS_SQL = _CLEAN + """
+SELECT CASE grouping(product, state) WHEN 0 THEN 'detail' WHEN 1 THEN 'product' ELSE 'total' END AS level,
+       product, state, count(*) AS complaints,
+       CAST(sum(CASE WHEN timely_response = 0 THEN 1 ELSE 0 END) AS BIGINT) AS untimely
+FROM complaints GROUP BY ROLLUP (product, state)
+"""
+
+_WINDOWED = _CLEAN + """
+, latest AS (SELECT max(complaint_month) AS m FROM monthly),
+aged AS (
+    SELECT monthly.*, latest.m AS as_of_month,
+           (year(latest.m) * 12 + month(latest.m)) - (year(complaint_month) * 12 + month(complaint_month)) AS age
+    FROM monthly, latest
+)
+"""
+
+COMPLAINT_ACCELERATION_SQL = _WINDOWED + """
+SELECT company, as_of_month,
+       sum(CASE WHEN age < 3 THEN monthly_complaints ELSE 0 END) / 3.0 AS avg_3m,
+       sum(monthly_complaints) / 12.0 AS avg_12m,
+       (sum(CASE WHEN age < 3 THEN monthly_complaints ELSE 0 END) / 3.0) / (sum(monthly_complaints) / 12.0)
+           AS acceleration,
+       CAST(count(*) AS INT) AS active_months_12
+FROM aged WHERE age < 12 GROUP BY company, as_of_month
+"""
+
+COMPLAINT_RISK_FOUR_PART_SQL = _WINDOWED + """
+, untimely AS (
+    SELECT company, CAST(date_trunc('month', date_received) AS DATE) AS complaint_month,
+           sum(1 - timely_response) AS u
+    FROM complaints GROUP BY ALL
+),
+parts AS (
+    SELECT a.company,
+           CAST(sum(CASE WHEN age < 3 THEN monthly_complaints ELSE 0 END) AS BIGINT) AS recent,
+           (sum(CASE WHEN age < 3 THEN monthly_complaints ELSE 0 END) / 3.0) / (sum(monthly_complaints) / 12.0)
+               AS acceleration,
+           CASE WHEN sum(CASE WHEN age < 3 THEN monthly_complaints ELSE 0 END) = 0 THEN 0.0
+                ELSE sum(CASE WHEN age < 3 THEN u ELSE 0 END)
+                     / sum(CASE WHEN age < 3 THEN monthly_complaints ELSE 0 END) END AS untimely,
+           CAST(count(*) FILTER (WHERE age < 3) = 3 AS INT) AS persistence
+    FROM aged a JOIN untimely t USING (company, complaint_month)
+    WHERE age < 12 GROUP BY a.company
+),
+four_scored AS (
+    SELECT *, 25.0 * (percent_rank() OVER (ORDER BY recent) + percent_rank() OVER (ORDER BY acceleration)
+                    + percent_rank() OVER (ORDER BY untimely) + percent_rank() OVER (ORDER BY persistence)) AS score
+    FROM parts
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, company) AS INT) AS rank, company, recent, acceleration,
+       untimely, persistence, score
+FROM four_scored
+"""
+
+ROUTING_DELAY_SQL = r"""
+WITH raw AS (SELECT *, row_number() OVER () AS table_row FROM bank_complaints),
+typed AS (
+    SELECT regexp_replace(complaint_id, '\.0$', '') AS complaint_id, company, table_row,
+        CASE WHEN regexp_full_match(date_received, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN CAST(try_strptime(date_received, '%Y-%m-%d') AS DATE)
+             WHEN regexp_full_match(date_received, '[0-9]{2}/[0-9]{2}/[0-9]{2}')
+                 THEN CAST(try_strptime(substr(date_received, 1, 6) || '20' || substr(date_received, 7, 2),
+                                        '%m/%d/%Y') AS DATE) END AS received,
+        CASE WHEN regexp_full_match(date_sent_to_company, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN CAST(try_strptime(date_sent_to_company, '%Y-%m-%d') AS DATE)
+             WHEN regexp_full_match(date_sent_to_company, '[0-9]{2}/[0-9]{2}/[0-9]{2}')
+                 THEN CAST(try_strptime(substr(date_sent_to_company, 1, 6) || '20'
+                                        || substr(date_sent_to_company, 7, 2), '%m/%d/%Y') AS DATE) END AS sent
+    FROM raw
+),
+kept AS (
+    SELECT * FROM typed
+    WHERE received IS NOT NULL AND complaint_id IS NOT NULL AND company IS NOT NULL AND length(company) > 0
+),
+firsts AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY complaint_id ORDER BY table_row) AS rn FROM kept)
+    WHERE rn = 1
+),
+delays AS (SELECT company, CAST(date_diff('day', received, sent) AS DOUBLE) AS d FROM firsts WHERE sent IS NOT NULL)
+SELECT company, count(*) AS complaints, quantile_cont(d, 0.5) AS median_delay, quantile_cont(d, 0.9) AS p90_delay
+FROM delays WHERE d >= 0 GROUP BY company
+"""
+
+
+def _date_sql(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) "
+        f"WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}}') "
+        f"THEN CAST(try_strptime(substr({c}, 1, 6) || '20' || substr({c}, 7, 2), '%m/%d/%Y') AS DATE) END"
+    )
+
+
+_EXPORT_COLUMNS = [
+    "complaint_id", "date_received", "product", "sub_product", "issue", "sub_issue",
+    "consumer_complaint_narrative", "company", "state", "zip_code", "tags",
+    "consumer_consent_provided", "submitted_via", "date_sent_to_company",
+    "company_response_to_consumer", "timely_response", "consumer_disputed",
+]
+
+COMPLAINT_QUALITY_REPORT_SQL = (
+    "WITH r AS (SELECT count(*) AS n FROM bank_complaints)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT 'null' AS check_name, '{c}' AS column_name, "
+        f"count(*) FILTER (WHERE {c} IS NULL OR regexp_replace({c}, '^\\s+|\\s+$', '', 'g') = '') AS violations, "
+        f"(SELECT n FROM r) AS rows FROM bank_complaints"
+        for c in _EXPORT_COLUMNS
+    )
+    + "\nUNION ALL\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT 'unparsable date', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL "
+        f"AND regexp_replace({c}, '^\\s+|\\s+$', '', 'g') <> '' AND ({_date_sql(c)}) IS NULL), "
+        f"(SELECT n FROM r) FROM bank_complaints"
+        for c in ["date_received", "date_sent_to_company"]
+    )
+    + f"""
+UNION ALL
+SELECT 'sent before received', '*', count(*) FILTER (WHERE ({_date_sql('date_sent_to_company')})
+        < ({_date_sql('date_received')})), (SELECT n FROM r) FROM bank_complaints
+UNION ALL
+SELECT 'repeated id', 'complaint_id',
+       count(regexp_replace(complaint_id, '\\.0$', '')) - count(DISTINCT regexp_replace(complaint_id, '\\.0$', '')),
+       (SELECT n FROM r) FROM bank_complaints
+UNION ALL
+SELECT 'exact repeat', '*', (SELECT n FROM r) - (SELECT count(*) FROM (SELECT DISTINCT * FROM bank_complaints)),
+       (SELECT n FROM r)
+"""
+)

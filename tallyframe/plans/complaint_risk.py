@@ -6,6 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..operators import complaint_patterns as patterns
 from ..operators import complaints as ops
 from ..sources.tables import TABLE_ORDER, read_table, with_table_order
 
@@ -80,3 +81,31 @@ def risk_queue_from_sql(spark: SparkSession, base: str, view_name: str = "compla
     if view_name != "complaints":
         text = text.replace("FROM complaints", f"FROM {view_name}")
     return spark.sql(text)
+
+
+def complaint_quality(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.quality_report(read_table(spark, base, "bank_complaints"))
+
+
+def complaint_product_state_totals(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.grouping_totals(_deduped(spark, base))
+
+
+def company_acceleration(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.acceleration(ops.monthly_complaints(_deduped(spark, base)))
+
+
+def company_routing_delay(spark: SparkSession, base: str) -> DataFrame:
+    """Routing delay of each deduplicated complaint, its sent date taken from the same row."""
+    export = complaint_export(spark, base)
+    firsts = _deduped(spark, base, keep_order=True)
+    sent = export.select(TABLE_ORDER, "date_sent_to_company")
+    return patterns.routing_delay(firsts.join(sent, TABLE_ORDER))
+
+
+def company_four_part_risk(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.four_part_score(_deduped(spark, base))
+
+
+def product_month_distinct(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.distinct_approx(_deduped(spark, base))

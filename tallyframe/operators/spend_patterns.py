@@ -174,19 +174,59 @@ def normalise_name(name: F.Column) -> F.Column:
     return F.trim(F.regexp_replace(F.upper(name), r"\s+", " "))
 
 
-# One-character deletions of a string bound to the lambda variable ``{v}``.
-_DELETE_ONE = "transform(sequence(1, length({v})), {i} -> concat(substring({v}, 1, {i} - 1), substring({v}, {i} + 1)))"
+def _segment(length: F.Column, index: F.Column) -> tuple[F.Column, F.Column]:
+    """0-based start and length of segment ``index`` (0-2) when a name of ``length`` is cut in three.
 
-
-def deletion_variants(name_col: str) -> F.Column:
-    """The name and every string made from it by deleting one or two characters.
-
-    Two strings within edit distance 2 always share one of these variants, so
-    joining on them finds every such pair without comparing all names.
+    The first 3 - (length % 3) segments are length // 3 long, the others one longer.
     """
-    one = _DELETE_ONE.format(v=name_col, i="i")
-    two = f"flatten(transform({one}, t -> {_DELETE_ONE.format(v='t', i='j')}))"
-    return F.expr(f"array_distinct(concat(array({name_col}), {one}, {two}))")
+    base = F.floor(length / F.lit(3)).cast("int")
+    short = F.lit(3) - F.pmod(length, F.lit(3))
+    seg_len = base + (index >= short).cast("int")
+    start = index * base + F.greatest(F.lit(0), index - short)
+    return start, seg_len
+
+
+def _candidate_pairs(names: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs of names that may be within ``max_distance`` edits (a superset, never missing one).
+
+    Each name is cut into max_distance + 1 segments; a name within that many
+    edits contains one of the segments unchanged, shifted by at most
+    max_distance places (the pigeonhole filter of partition-based joins). Every
+    name emits a fixed number of probe keys, however long it is. Only the longer
+    name of a pair probes the segments of the shorter one, so each pair is
+    generated from one side (both sides when lengths are equal).
+    """
+    parts = max_distance + 1
+    sized = names.withColumn("_len", F.length("name"))
+    seg_ids = F.array(*[F.lit(i) for i in range(parts)])
+    index = sized.select("name", "_len", F.explode(seg_ids).alias("_i"))
+    start, seg_len = _segment(F.col("_len"), F.col("_i"))
+    index = index.select(
+        F.col("name").alias("_indexed"), F.col("_len").alias("_target"), "_i",
+        F.substring("name", start + F.lit(1), seg_len).alias("_key"),
+    )
+    combos = F.array(
+        *[
+            F.struct(F.lit(dl).alias("dl"), F.lit(i).alias("i"), F.lit(sh).alias("sh"))
+            for dl in range(-max_distance, 1)
+            for i in range(parts)
+            for sh in range(-max_distance, max_distance + 1)
+        ]
+    )
+    probe = sized.select("name", "_len", F.explode(combos).alias("_c"))
+    target = F.col("_len") + F.col("_c.dl")
+    p_start, p_len = _segment(target, F.col("_c.i"))
+    at = p_start + F.col("_c.sh")
+    probe = probe.where(
+        (target >= NEAR_DUPLICATE_MIN_LENGTH) & (at >= 0) & (at + p_len <= F.col("_len"))
+    ).select(
+        F.col("name").alias("_probe"), target.alias("_target"), F.col("_c.i").alias("_i"),
+        F.substring("name", at + F.lit(1), p_len).alias("_key"),
+    )
+    matched = probe.join(index, ["_target", "_i", "_key"]).where(F.col("_probe") != F.col("_indexed"))
+    return matched.select(
+        F.least("_probe", "_indexed").alias("name_a"), F.greatest("_probe", "_indexed").alias("name_b")
+    ).distinct()
 
 
 def near_duplicate_payees(payments: DataFrame) -> DataFrame:
@@ -197,13 +237,7 @@ def near_duplicate_payees(payments: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("payments"), F.count_distinct("payee_name").alias("_spellings"))
     )
     long_names = names.where(F.length("name") >= NEAR_DUPLICATE_MIN_LENGTH).select("name")
-    variants = long_names.select("name", F.explode(deletion_variants("name")).alias("_v"))
-    a, b = variants.alias("a"), variants.alias("b")
-    candidates = (
-        a.join(b, (F.col("a._v") == F.col("b._v")) & (F.col("a.name") < F.col("b.name")))
-        .select(F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
-        .distinct()
-    )
+    candidates = _candidate_pairs(long_names, NEAR_DUPLICATE_MAX_DISTANCE)
     pairs = candidates.withColumn(
         "distance", F.levenshtein("name_a", "name_b", NEAR_DUPLICATE_MAX_DISTANCE)
     ).where(F.col("distance") >= 1)

@@ -191,3 +191,20 @@ def exact_quantiles(
 def rows_in_order(df: DataFrame, order: Iterable[Column], name: str = "row_number") -> DataFrame:
     """Global 1-based row number in ``order`` (a total order)."""
     return ordered_totals(df, list(order), row_number=name)
+
+
+def average_rank_pcts(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """Several average-rank percentiles in one sort: ``key`` plus one column per entry.
+
+    The values are stacked as (key, which, value) rows and ranked within
+    ``which``, so one global sort serves every column.
+    """
+    names = list(values)
+    stacked = df.select(
+        key,
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("_which"), values[n].cast("double").alias("_v")) for n in names])
+        ).alias("_s"),
+    ).select(key, "_s._which", "_s._v")
+    ranked = average_rank_pct(stacked, "_v", "_pct", by=["_which"])
+    return ranked.groupBy(key).agg(*[F.max(F.when(F.col("_which") == n, F.col("_pct"))).alias(n) for n in names])

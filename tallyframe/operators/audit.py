@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import log1p_clipped, strip_ws
-from ..functions.ranking import average_rank_pct, exact_quantiles, ordered_totals
+from ..functions.ranking import average_rank_pct, average_rank_pcts, exact_quantiles, ordered_totals
 
 DUPLICATE_KEYS = ["agency", "payee_name", "check_amount", "issue_date"]
 FLAG_COLUMNS = ["duplicate_like", "missing_contract", "round_amount", "category_outlier"]
@@ -86,20 +86,33 @@ def round_amount_flag() -> F.Column:
     return F.coalesce(hit, F.lit(False)).cast("int")
 
 
+_ALL = "_all_payments"
+
+
 def category_outliers(payments: DataFrame) -> DataFrame:
-    """payment_id, robust_z and category_outlier from category medians of log amounts."""
+    """payment_id, robust_z and category_outlier from category medians of log amounts.
+
+    Each payment is counted twice, under its category and under an all-payments
+    group, so one median pass and one MAD pass give the category and the
+    fallback statistics together.
+    """
     x = payments.select(
         "payment_id",
         F.coalesce("expense_category", F.lit(UNKNOWN_CATEGORY)).alias("_cat"),
         log1p_clipped("check_amount").alias("_x"),
     ).cache()
-    med = exact_quantiles(x, "_x", {"_med": 0.5}, by=["_cat"]).select("_cat", "_med")
-    dev = x.join(med, "_cat").withColumn("_dev", F.abs(F.col("_x") - F.col("_med")))
-    mad = exact_quantiles(dev, "_dev", {"_mad": 0.5}, by=["_cat"]).select("_cat", "_mad")
-    g_med = exact_quantiles(x, "_x", {"_gmed": 0.5}).select("_gmed")
-    g_dev = x.crossJoin(g_med).withColumn("_gdev", F.abs(F.col("_x") - F.col("_gmed")))
-    g_mad = exact_quantiles(g_dev, "_gdev", {"_gmad": 0.5}).select("_gmad")
-    stats = med.join(mad, "_cat").crossJoin(F.broadcast(g_med.crossJoin(g_mad)))
+    both = x.select(
+        "payment_id", "_x",
+        F.explode(F.array(F.struct(F.lit(False).alias("_global"), F.col("_cat").alias("_grp")),
+                          F.struct(F.lit(True).alias("_global"), F.lit(_ALL).alias("_grp")))).alias("_g"),
+    ).select("payment_id", "_x", "_g._global", "_g._grp")
+    med = exact_quantiles(both, "_x", {"_med": 0.5}, by=["_global", "_grp"]).select("_global", "_grp", "_med")
+    dev = both.join(med, ["_global", "_grp"]).withColumn("_dev", F.abs(F.col("_x") - F.col("_med")))
+    mad = exact_quantiles(dev, "_dev", {"_mad": 0.5}, by=["_global", "_grp"]).select("_global", "_grp", "_mad")
+    stats = med.join(mad, ["_global", "_grp"])
+    cat = stats.where(~F.col("_global")).select(F.col("_grp").alias("_cat"), "_med", "_mad")
+    glob = stats.where(F.col("_global")).select(F.col("_med").alias("_gmed"), F.col("_mad").alias("_gmad"))
+    stats = cat.crossJoin(glob)
     use_global = F.col("_mad") == 0
     centre = F.when(use_global, F.col("_gmed")).otherwise(F.col("_med"))
     scale = F.when(use_global, F.when(F.col("_gmad") == 0, F.lit(1.0)).otherwise(F.col("_gmad"))).otherwise(
@@ -161,12 +174,13 @@ def evidence_scores(flags: DataFrame, anomaly: DataFrame) -> DataFrame:
 
     ``anomaly`` has payment_id and anomaly_score (higher is stranger).
     """
-    a = average_rank_pct(anomaly.select("payment_id", "anomaly_score"), "anomaly_score", "anomaly_pct")
-    amt = amount_percentile(flags)
+    both = flags.select("payment_id", "check_amount").join(anomaly.select("payment_id", "anomaly_score"), "payment_id")
+    clipped = F.when(F.col("check_amount") < 0, F.lit(0.0)).otherwise(F.col("check_amount"))
+    pcts = average_rank_pcts(both, "payment_id", {"anomaly_pct": F.col("anomaly_score"), "amount_pct": clipped})
     rules = flags.select(
         "payment_id", sum(F.col(c) for c in FLAG_COLUMNS).cast("int").alias("rule_count")
     )
-    out = rules.join(a, "payment_id").join(amt, "payment_id")
+    out = rules.join(anomaly.select("payment_id", "anomaly_score"), "payment_id").join(pcts, "payment_id")
     raw = (
         F.lit(ANOMALY_WEIGHT) * F.col("anomaly_pct")
         + F.lit(RULE_WEIGHT) * F.least(F.col("rule_count"), F.lit(RULE_CAP)) / F.lit(float(RULE_CAP))

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from tallyframe.operators import complaints as ops
@@ -42,3 +44,49 @@ def test_incremental_load_equals_full_load_across_restarts(spark, tmp_path):
     b = sorted(map(tuple, full.toPandas().values.tolist()))
     assert a == b
     assert loaded.loc["4", "date_received"] == dt.date(2023, 1, 5)
+
+
+def test_payment_duplicates_flag_earlier_payments_too(spark, tmp_path):
+    from tallyframe.operators import audit
+    from tallyframe.sources.schemas import CITY_PAYMENTS
+    from tallyframe.streaming import payments
+
+    def batch(rows):
+        full = [(pid, a, p, amt, 2024, d, None, None, None, "D", None, None, None, None, f"doc{pid}")
+                for pid, a, p, amt, d in rows]
+        return spark.createDataFrame(full, CITY_PAYMENTS)
+
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    batches = [
+        [(1, "A", "P", 10.0, "2024-01-01"), (2, "A", "Q", 10.0, "2024-01-01")],
+        [(3, "A", "P", 10.0, "2024-01-01"), (4, "B", "P", 10.0, "2024-01-01"), (5, "B", "P", 10.0, "2024-01-01")],
+        [(6, "A", "Q", 10.0, "2024-01-02"), (7, "C", "R", 1.0, "bad")],
+    ]
+    for k, rows in enumerate(batches):
+        batch(rows).coalesce(1).write.parquet(str(landing / f"part{k}"))
+        payments.flag_duplicates_incrementally(spark, str(landing / "*"), out)
+    got = payments.current_duplicate_flags(spark, out).toPandas().set_index("payment_id")["duplicate_like"]
+    want = audit.duplicate_flags(audit.payments_clean(spark.read.parquet(str(landing / "*")))).toPandas()
+    assert got.to_dict() == want.set_index("payment_id")["duplicate_like"].to_dict()
+    assert got.to_dict() == {1: 1, 2: 0, 3: 1, 4: 1, 5: 1, 6: 0}
+
+
+def test_invoice_stream_scores_each_invoice_once(spark, tmp_path):
+    from tallyframe.sources.schemas import RECEIVABLE_INVOICES
+    from tallyframe.streaming import invoices
+
+    def batch(rows):
+        full = [(i, "c", dt.date(2024, 1, 1), dt.date(2024, 2, 1), 100.0, "SMB", 30, rate, 1.0, 0, days, 0.0, 0)
+                for i, rate, days in rows]
+        return spark.createDataFrame(full, RECEIVABLE_INVOICES)
+
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    coefs = {"intercept": -1.0, "prior_late_rate": 2.0, "days_since_last_payment": 0.01}
+    required = ["prior_late_rate", "days_since_last_payment"]
+    for k, rows in enumerate([[("a", 0.5, 10.0), ("b", 0.1, None)], [("a", 0.5, 10.0), ("c", 0.9, 5.0)]]):
+        batch(rows).coalesce(1).write.parquet(str(landing / f"part{k}"))
+        invoices.score_invoices_incrementally(spark, str(landing / "*"), out, coefs, required)
+    scored = invoices.scored_invoices(spark, out).toPandas().set_index("invoice_id")
+    assert sorted(scored.index) == ["a", "c"]
+    assert abs(scored.loc["a", "late_probability"] - 1 / (1 + np.exp(-(-1 + 1.0 + 0.1)))) < 1e-12
+    assert invoices.rejected_invoices(spark, out).toPandas()["invoice_id"].tolist() == ["b"]

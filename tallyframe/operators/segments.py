@@ -46,9 +46,24 @@ def survey_clean(survey: DataFrame) -> DataFrame:
     return survey.select(*cols)
 
 
-def complete_cases(clean: DataFrame, features: list[str] = CLUSTER_FEATURES) -> DataFrame:
-    """Respondents complete on ``features`` (the drop policy), with id and weight."""
-    return clean.na.drop(subset=features).select(ID, WEIGHT, *features)
+def complete_cases(clean: DataFrame, features: list[str] = CLUSTER_FEATURES, policy: str = "drop") -> DataFrame:
+    """Respondents usable for clustering, with id and weight.
+
+    ``drop`` (the default) keeps rows complete on ``features``; ``median`` keeps
+    every row and fills each missing feature with the exact median of its column.
+    """
+    if policy == "drop":
+        return clean.na.drop(subset=features).select(ID, WEIGHT, *features)
+    if policy != "median":
+        raise ValueError(f"unknown missing-value policy: {policy}")
+    from ..functions.ranking import exact_quantiles
+
+    medians = None
+    for c in features:
+        m = exact_quantiles(clean, c, {f"_med_{c}": 0.5}).select(f"_med_{c}")
+        medians = m if medians is None else medians.crossJoin(m)
+    filled = clean.crossJoin(F.broadcast(medians))
+    return filled.select(ID, WEIGHT, *[F.coalesce(F.col(c), F.col(f"_med_{c}")).alias(c) for c in features])
 
 
 def standardized_features(complete: DataFrame, features: list[str] = CLUSTER_FEATURES) -> DataFrame:

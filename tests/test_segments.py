@@ -76,3 +76,14 @@ def test_weighted_regression_matches_numpy(spark):
     ybar = np.sum(w * y) / np.sum(w)
     r2 = 1 - np.sum(w * (y - yhat) ** 2) / np.sum(w * (y - ybar) ** 2)
     assert np.isclose(diag["r2"], r2) and diag["strongest_predictor"] == "FSscore"
+
+
+def test_median_policy_fills_missing_values(spark):
+    rows = [(1, 1.0, 10.0, 1.0, 1.0, 1.0), (2, 1.0, None, 2.0, 2.0, 2.0), (3, 1.0, 30.0, 3.0, 3.0, None),
+            (4, 1.0, 20.0, 4.0, 4.0, 4.0)]
+    df = spark.createDataFrame(rows, "PUF_ID bigint, finalwt double, FWBscore double, SAVEHABIT double, "
+                                     "SUBKNOWL1 double, SCFHORIZON double")
+    out = ops.complete_cases(df, policy="median").orderBy("PUF_ID").toPandas()
+    assert out["FWBscore"].tolist() == [10.0, 20.0, 30.0, 20.0]
+    assert out["SCFHORIZON"].tolist() == [1.0, 2.0, 2.0, 4.0]
+    assert ops.complete_cases(df).count() == 2

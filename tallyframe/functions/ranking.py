@@ -208,3 +208,20 @@ def average_rank_pcts(df: DataFrame, key: str, values: dict[str, Column]) -> Dat
     ).select(key, "_s._which", "_s._v")
     ranked = average_rank_pct(stacked, "_v", "_pct", by=["_which"])
     return ranked.groupBy(key).agg(*[F.max(F.when(F.col("_which") == n, F.col("_pct"))).alias(n) for n in names])
+
+
+def percent_ranks_strict(df: DataFrame, key: str, values: dict[str, Column]) -> DataFrame:
+    """Several strict percent ranks in one sort; ``key`` must identify rows.
+
+    Returns ``df`` with one added column per entry of ``values``.
+    """
+    names = list(values)
+    stacked = df.select(
+        key,
+        F.explode(
+            F.array(*[F.struct(F.lit(n).alias("_which"), values[n].cast("double").alias("_v")) for n in names])
+        ).alias("_s"),
+    ).select(key, "_s._which", "_s._v")
+    ranked = percent_rank_strict(stacked, "_v", "_pct", by=["_which"])
+    wide = ranked.groupBy(key).agg(*[F.max(F.when(F.col("_which") == n, F.col("_pct"))).alias(n) for n in names])
+    return df.join(wide, key)

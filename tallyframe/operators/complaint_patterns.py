@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import strip_ws
-from ..functions.ranking import exact_quantiles, ordered_totals, percent_rank_strict
+from ..functions.ranking import exact_quantiles, ordered_totals, percent_ranks_strict
 from ..sources.tables import TABLE_ORDER
 from .complaints import parse_complaint_date
 
@@ -118,9 +118,9 @@ def four_part_score(complaints: DataFrame) -> DataFrame:
         F.when(F.col("recent") == 0, F.lit(0.0)).otherwise(F.col("_recent_untimely") / F.col("recent")).alias("untimely"),
         (F.col("_recent_months") == RECENT_MONTHS).cast("int").alias("persistence"),
     ).cache()
-    scored = parts
-    for c in ["recent", "acceleration", "untimely", "persistence"]:
-        scored = percent_rank_strict(scored, c, f"_pct_{c}")
+    scored = percent_ranks_strict(
+        parts, "company", {f"_pct_{c}": F.col(c) for c in ["recent", "acceleration", "untimely", "persistence"]}
+    )
     score = F.lit(25.0) * (
         F.col("_pct_recent") + F.col("_pct_acceleration") + F.col("_pct_untimely") + F.col("_pct_persistence")
     )

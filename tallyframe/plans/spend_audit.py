@@ -62,7 +62,7 @@ def forest_scores(payments: DataFrame, seed: int = FOREST_SEED, n_trees: int = N
     z_cols = [f"{c}_z" for c in FEATURES]
     nodes, psi = fit_isolation_forest(features, z_cols, n_trees=n_trees, seed=seed)
     scored = score_isolation_forest(features, z_cols, nodes, psi)
-    return flags, scored.select("payment_id", "anomaly_score")
+    return flags, scored.select("payment_id", "anomaly_score").cache()
 
 
 def isolation_forest_scores(spark: SparkSession, base: str) -> DataFrame:

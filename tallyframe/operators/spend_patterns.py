@@ -7,7 +7,6 @@ day in a window; the result is joined back to the payments.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

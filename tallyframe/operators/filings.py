@@ -42,12 +42,17 @@ def latest_filing(annual: DataFrame) -> DataFrame:
     return out.select(*[F.col(f"_f.{c}").alias(c) for c in FACT_COLUMNS])
 
 
-def tag_priority(latest: DataFrame, metric_tags: DataFrame) -> DataFrame:
-    """Use, for all periods, the best-priority tag that has any fact for the document."""
+def tag_priority(latest: DataFrame, metric_tags: DataFrame, per_period: bool = False) -> DataFrame:
+    """Use, for all periods, the best-priority tag that has any fact for the document.
+
+    With ``per_period`` the choice is made for each period end instead, so a
+    preferred tag that stops being reported no longer hides later periods.
+    """
     tags = broadcast_if_small(metric_tags.select("metric", "tag", "priority"))
     ranked = latest.join(tags, ["metric", "tag"])
-    best = ranked.groupBy("doc_id", "metric").agg(F.min("priority").alias("priority"))
-    chosen = ranked.join(best, ["doc_id", "metric", "priority"], "left_semi")
+    keys = ["doc_id", "metric", "end"] if per_period else ["doc_id", "metric"]
+    best = ranked.groupBy(*keys).agg(F.min("priority").alias("priority"))
+    chosen = ranked.join(best, [*keys, "priority"], "left_semi")
     return chosen.select(
         "doc_id", "cik", "metric", "tag", F.col("end").alias("period_end"),
         F.col("val").alias("value"), "filed",

@@ -135,3 +135,19 @@ def local_file_sha256(path: str) -> str:
         for block in iter(lambda: handle.read(1 << 20), b""):
             digest.update(block)
     return digest.hexdigest()
+
+
+def file_digests(spark, path: str) -> DataFrame:
+    """SHA-256 and size of every file under ``path``, computed on the executors.
+
+    Reads files whole (``binaryFile``), so it suits files up to about 2 GB.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(
+        F.col("path"), F.col("length").alias("bytes"), F.sha2(F.col("content"), 256).alias("sha256")
+    )
+
+
+def read_metrics(spark, path: str) -> DataFrame:
+    """Read back a metrics folder written by the publishing jobs."""
+    return spark.read.json(path)

@@ -51,3 +51,14 @@ def test_document_without_us_gaap_gives_no_rows(spark):
         "doc_id bigint, cik string, entity_name string, fetched_at timestamp, payload string",
     )
     assert filing_facts(docs).count() == 0
+
+
+def test_per_period_fallback_fills_newer_periods(spark):
+    def fact(end, val):
+        return {"start": end[:4] + "-01-01", "end": end, "form": "10-K", "fp": "FY", "filed": "2025-01-01", "val": val}
+
+    docs = _doc(spark, {"Old": {"USD": [fact("2014-12-31", 1.0)]}, "New": {"USD": [fact("2023-12-31", 2.0)]}})
+    tags = spark.createDataFrame([("revenue", "Old", 1, True), ("revenue", "New", 2, True)], TAGS)
+    latest = ops.latest_filing(ops.annual_facts(filing_facts(docs), tags))
+    chosen = ops.tag_priority(latest, tags, per_period=True).toPandas()
+    assert sorted(chosen["value"].tolist()) == [1.0, 2.0]

@@ -63,3 +63,12 @@ def test_parquet_scan_rejects_a_missing_column(spark, tmp_path):
         files.parquet_scan(spark, str(tmp_path / "p"), schema)
     ok = T.StructType([T.StructField("a", T.LongType())])
     assert files.parquet_scan(spark, str(tmp_path / "p"), ok).count() == 1
+
+
+def test_file_digests_match_hashlib(spark, tmp_path):
+    import hashlib
+
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "a.txt").write_bytes(b"id,value\n1,10\n")
+    out = provenance.file_digests(spark, str(tmp_path / "d")).first()
+    assert out["sha256"] == hashlib.sha256(b"id,value\n1,10\n").hexdigest() and out["bytes"] == 14

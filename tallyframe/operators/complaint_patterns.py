@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import strip_ws
 from ..functions.ranking import exact_quantiles, ordered_totals, percent_ranks_strict
+from ..sources.provenance import row_digest
 from ..sources.tables import TABLE_ORDER
 from .complaints import parse_complaint_date
 
@@ -34,7 +35,10 @@ def quality_report(raw: DataFrame) -> DataFrame:
     ids = F.regexp_replace(F.col("complaint_id"), r"\.0$", "")
     aggs.append((F.count(ids) - F.count_distinct(ids)).alias("repeated id:complaint_id"))
     counts = raw.agg(*aggs)
-    repeats = raw.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("_n")).agg(
+    # Exact repeats are counted on a 256-bit digest of each row, so long
+    # narratives are not shuffled.
+    digest = row_digest(raw.select(*[F.col(f"`{c}`") for c in cols]))
+    repeats = raw.groupBy(digest.alias("_h")).agg(F.count(F.lit(1)).alias("_n")).agg(
         F.coalesce(F.sum(F.col("_n") - F.lit(1)), F.lit(0)).alias("exact repeat:*")
     )
     row = counts.crossJoin(repeats)

@@ -117,3 +117,21 @@ def test_near_duplicate_names_match_brute_force(spark):
 def test_issue_dates_are_parsed(spark):
     rows = [("A", "P", 1.0, None, "2024-02-29", None, None)]
     assert _payments(spark, rows).first()["issue_date"] == dt.date(2024, 2, 29)
+
+
+def test_hot_payee_matches_brute_force(spark):
+    # one payee holds a third of the rows
+    rows = []
+    for i in range(90):
+        payee = "HOT" if i % 3 == 0 else f"P{i % 7}"
+        rows.append(("A", payee, float(100 + (i % 4)), "c", f"2024-01-{1 + i % 9:02d}", "x", "General"))
+    pay = _payments(spark, rows).cache()
+    dup = ops.duplicate_flags(pay).toPandas().set_index("payment_id")["duplicate_like"]
+    freq = patterns.rolling_payee_frequency(pay).toPandas().set_index("payment_id")
+    pdf = pay.toPandas()
+    for _, r in pdf.iterrows():
+        same = pdf[(pdf.agency == r.agency) & (pdf.payee_name == r.payee_name) & (pdf.check_amount == r.check_amount)
+                   & (pdf.issue_date == r.issue_date)]
+        assert dup[r.payment_id] == int(len(same) > 1)
+        gap = (r.issue_date - pdf[pdf.payee_name == r.payee_name].issue_date).map(lambda d: d.days)
+        assert freq.loc[r.payment_id, "prior_7"] == ((gap >= 1) & (gap <= 7)).sum()

@@ -161,20 +161,20 @@ def score_isolation_forest(
     def score(*cols: pd.Series) -> pd.Series:
         f_, t_, l_, r_, len_, c_ = model.value
         x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        rows = np.arange(len(x))
-        total = np.zeros(len(x))
-        for k in range(f_.shape[0]):
-            node = np.zeros(len(x), dtype=np.int64)
-            while True:
-                fk = f_[k, node]
-                inner = fk >= 0
-                if not inner.any():
-                    break
-                val = x[rows, np.where(inner, fk, 0)]
-                go_left = val <= t_[k, node]
-                nxt = np.where(go_left, l_[k, node], r_[k, node])
-                node = np.where(inner, nxt, node)
-            total += len_[k, node]
-        return pd.Series(np.power(2.0, -(total / f_.shape[0]) / c_))
+        n_trees, rows = f_.shape[0], len(x)
+        tree = np.arange(n_trees)[:, None]
+        row = np.arange(rows)[None, :]
+        node = np.zeros((n_trees, rows), dtype=np.int64)
+        # Walk every tree for every row at once, one depth level per step.
+        while True:
+            fk = f_[tree, node]
+            inner = fk >= 0
+            if not inner.any():
+                break
+            val = x[row, np.where(inner, fk, 0)]
+            nxt = np.where(val <= t_[tree, node], l_[tree, node], r_[tree, node])
+            node = np.where(inner, nxt, node)
+        mean_path = len_[tree, node].mean(axis=0)
+        return pd.Series(np.power(2.0, -mean_path / c_))
 
     return features.withColumn(name, score(*[F.col(c) for c in feature_cols]))

@@ -72,3 +72,15 @@ def test_file_digests_match_hashlib(spark, tmp_path):
     (tmp_path / "d" / "a.txt").write_bytes(b"id,value\n1,10\n")
     out = provenance.file_digests(spark, str(tmp_path / "d")).first()
     assert out["sha256"] == hashlib.sha256(b"id,value\n1,10\n").hexdigest() and out["bytes"] == 14
+
+
+def test_csv_scan_columns_cap_and_dates(spark, tmp_path):
+    import datetime as dt
+
+    rows = [("1", "2024-01-05", "a"), ("2", "05/01/24", "b"), ("3", "2024-02-30", "c")]
+    df = spark.createDataFrame(rows, "id string, d string, s string")
+    files.csv_sink(df.coalesce(1), str(tmp_path / "c"), decimals=None)
+    out = files.csv_scan(spark, str(tmp_path / "c"), columns=["id", "d"], row_cap=3, date_columns=["d"])
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [("1", dt.date(2024, 1, 5)), ("2", None), ("3", None)]
+    assert files.csv_scan(spark, str(tmp_path / "c"), row_cap=2).count() == 2

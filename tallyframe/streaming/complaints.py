@@ -4,25 +4,57 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import complaints as ops
 from ..sources.schemas import BANK_COMPLAINTS
 from ..sources.tables import TABLE_ORDER
-from .common import ARRIVAL_ORDER, earlier_batches, file_stream, replace_batch, run_until_caught_up
+from .common import ARRIVAL_ORDER, file_stream, replace_batch, run_until_caught_up
 
-CLEAN_SCHEMA = (
-    "complaint_id string, date_received date, product string, issue string, company string, "
-    "state string, timely_response int, consumer_disputed int"
+
+_ORDER_COLS = ["_arrival_modified", "_arrival_file", "_arrival_row"]
+_FIRST_SCHEMA = T.StructType(
+    [T.StructField(c, t) for c, t in [
+        ("complaint_id", T.StringType()), ("date_received", T.DateType()), ("product", T.StringType()),
+        ("issue", T.StringType()), ("company", T.StringType()), ("state", T.StringType()),
+        ("timely_response", T.IntegerType()), ("consumer_disputed", T.IntegerType()),
+        ("loaded", T.BooleanType()), ("repeats", T.LongType()),
+    ]]
 )
 
 
-def _first_new(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Cleaned rows of the batch whose id is new: first in arrival order, unseen before."""
-    staged = batch.withColumn(TABLE_ORDER, F.col(ARRIVAL_ORDER)).drop(ARRIVAL_ORDER)
+def _first_unseen(key, batches, state):
+    """Per complaint id: the first row in arrival order, unless the id was loaded before.
+
+    Runs once per id and micro-batch with all of that id's rows in the batch;
+    the state remembers that the id is loaded.
+    """
+    import pandas as pd
+
+    rows = pd.concat(list(batches), ignore_index=True)
+    seen = state.exists
+    rows = rows.sort_values(_ORDER_COLS, kind="mergesort")
+    first = rows.iloc[[0]].drop(columns=_ORDER_COLS).copy()
+    first["loaded"] = not seen
+    first["repeats"] = len(rows) - (0 if seen else 1)
+    if not seen:
+        state.update((True,))
+    yield first
+
+
+def _stream_firsts(spark: SparkSession, source: str, files_per_batch: int | None) -> DataFrame:
+    stream = file_stream(spark, source, BANK_COMPLAINTS, files_per_batch)
+    staged = stream.withColumn(TABLE_ORDER, F.col(ARRIVAL_ORDER)).drop(ARRIVAL_ORDER)
     cleaned = ops.clean_complaints(ops.conform_complaints(staged))
-    firsts = ops.dedupe_complaints(cleaned)
-    seen = earlier_batches(batch.sparkSession, table, CLEAN_SCHEMA, batch_id).select("complaint_id")
-    return firsts.join(seen, "complaint_id", "left_anti")
+    flat = cleaned.select(
+        *ops.CONFORMED_COLUMNS,
+        F.col(f"{TABLE_ORDER}.modified").alias("_arrival_modified"),
+        F.col(f"{TABLE_ORDER}.file").alias("_arrival_file"),
+        F.col(f"{TABLE_ORDER}.row").alias("_arrival_row"),
+    )
+    return flat.groupBy("complaint_id").applyInPandasWithState(
+        _first_unseen, _FIRST_SCHEMA, "seen boolean", "append", "NoTimeout"
+    )
 
 
 def load_complaints_incrementally(
@@ -34,34 +66,34 @@ def load_complaints_incrementally(
 ) -> None:
     """Append new clean complaints per batch; optionally keep monthly count deltas.
 
-    Layout under ``output_dir``: ``complaints/`` (clean rows by batch),
-    ``batches/`` (rows loaded and skipped per batch), ``monthly_deltas/`` and
-    ``_checkpoint/``.
+    Which ids are already loaded is kept as streaming state keyed by id, so a
+    batch never rereads the loaded table. Layout under ``output_dir``:
+    ``complaints/`` (clean rows by batch), ``batches/`` (rows loaded and
+    repeats skipped per batch), ``monthly_deltas/`` and ``_checkpoint/``.
     """
     table = f"{output_dir}/complaints"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.cache()
-        new = _first_new(batch, table, batch_id).cache()
+        new = batch.where(F.col("loaded")).select(*ops.CONFORMED_COLUMNS)
         replace_batch(new, table, batch_id)
-        loaded = new.count()
-        arrived = batch.count()
+        counts = batch.agg(
+            F.count_if(F.col("loaded")).alias("rows_loaded"), F.coalesce(F.sum("repeats"), F.lit(0)).alias("rows_skipped")
+        ).first()
         log = spark.createDataFrame(
-            [(batch_id, arrived, loaded, arrived - loaded)],
-            "batch long, rows_arrived long, rows_loaded long, rows_skipped long",
+            [(counts["rows_loaded"], counts["rows_skipped"])], "rows_loaded long, rows_skipped long"
         )
-        replace_batch(log.drop("batch"), f"{output_dir}/batches", batch_id)
+        replace_batch(log, f"{output_dir}/batches", batch_id)
         if monthly:
             deltas = new.groupBy("company", F.trunc("date_received", "month").alias("complaint_month")).agg(
                 F.count(F.lit(1)).alias("complaints"),
                 F.sum(F.lit(1) - F.col("timely_response")).cast("long").alias("untimely"),
             )
             replace_batch(deltas, f"{output_dir}/monthly_deltas", batch_id)
-        new.unpersist()
         batch.unpersist()
 
-    stream = file_stream(spark, source, BANK_COMPLAINTS, files_per_batch)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{output_dir}/_checkpoint")
+    firsts = _stream_firsts(spark, source, files_per_batch)
+    run_until_caught_up(firsts.writeStream.foreachBatch(process), f"{output_dir}/_checkpoint")
 
 
 def loaded_complaints(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -46,17 +46,6 @@ def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id`` (empty before the first batch)."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.where(F.col(BATCH) < batch_id).drop(BATCH)
-
-
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -4,46 +4,68 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..operators import audit as ops
 from ..sources.schemas import CITY_PAYMENTS
-from .common import ARRIVAL_ORDER, earlier_batches, file_stream, replace_batch, run_until_caught_up
+from .common import ARRIVAL_ORDER, file_stream, replace_batch, run_until_caught_up
 
-KEY_SCHEMA = "payment_id bigint, agency string, payee_name string, check_amount double, issue_date date"
+_EVENTS = T.StructType(
+    [
+        T.StructField("payment_id", T.LongType()),
+        T.StructField("arrived", T.BooleanType()),
+        T.StructField("duplicate_like", T.IntegerType()),
+    ]
+)
+_STATE = "payments long, lone_payment long"
+
+
+def _flag_key(key, batches, state):
+    """Per duplicate key and batch: flag the batch's payments and wake a lone earlier one.
+
+    The state holds how many payments had this key so far and, while there was
+    exactly one, that payment's id, so it can be flagged when a second arrives.
+    """
+    import pandas as pd
+
+    ids = pd.concat([b["payment_id"] for b in batches], ignore_index=True).sort_values()
+    before, lone = state.get if state.exists else (0, None)
+    total = before + len(ids)
+    flag = int(total > 1)
+    events = pd.DataFrame({"payment_id": ids.to_numpy(), "arrived": True, "duplicate_like": flag})
+    if before == 1 and flag:
+        woken = pd.DataFrame({"payment_id": [lone], "arrived": [False], "duplicate_like": [1]})
+        events = pd.concat([events, woken], ignore_index=True)
+    state.update((total, int(ids.iloc[0]) if total == 1 else None))
+    yield events
 
 
 def flag_duplicates_incrementally(
     spark: SparkSession, source: str, output_dir: str, files_per_batch: int | None = 1
 ) -> None:
-    """Per batch: store the cleaned payments and emit every newly flagged payment.
+    """Per batch: store the cleaned payment ids and emit every newly flagged payment.
 
-    A payment is newly flagged when its keys repeat within the batch or match
-    an earlier payment; an earlier payment is newly flagged when it was alone
-    on its keys until this batch.
+    A payment is flagged when its keys repeat within the batch or match an
+    earlier payment; an earlier payment is flagged when it was alone on its
+    keys until this batch. Counts per key live in streaming state keyed by the
+    four duplicate keys, so no batch rereads earlier payments.
     """
     seen_path, flags_path = f"{output_dir}/payments", f"{output_dir}/newly_flagged"
+    stream = file_stream(spark, source, CITY_PAYMENTS, files_per_batch).drop(ARRIVAL_ORDER)
+    rows = ops.payments_clean(stream).select("payment_id", *ops.DUPLICATE_KEYS)
+    events = rows.groupBy(*ops.DUPLICATE_KEYS).applyInPandasWithState(
+        _flag_key, _EVENTS, _STATE, "append", "NoTimeout"
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = ops.payments_clean(batch.drop(ARRIVAL_ORDER)).select(
-            "payment_id", *ops.DUPLICATE_KEYS
-        ).cache()
-        earlier = earlier_batches(spark, seen_path, KEY_SCHEMA, batch_id).cache()
-        counts_before = earlier.groupBy(*ops.DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("_before"))
-        counts_now = rows.groupBy(*ops.DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("_now"))
-        keys = counts_now.join(counts_before, ops.DUPLICATE_KEYS, "left").fillna(0, ["_before"])
-        hot = keys.where(F.col("_now") + F.col("_before") > 1)
-        new_rows = rows.join(hot.select(*ops.DUPLICATE_KEYS), ops.DUPLICATE_KEYS, "left_semi")
-        woken = earlier.join(
-            hot.where(F.col("_before") == 1).select(*ops.DUPLICATE_KEYS), ops.DUPLICATE_KEYS, "left_semi"
+        batch = batch.cache()
+        replace_batch(batch.where(F.col("arrived")).select("payment_id"), seen_path, batch_id)
+        replace_batch(
+            batch.where(F.col("duplicate_like") == 1).select("payment_id", "duplicate_like"), flags_path, batch_id
         )
-        flagged = new_rows.select("payment_id").unionByName(woken.select("payment_id"))
-        replace_batch(rows, seen_path, batch_id)
-        replace_batch(flagged.withColumn("duplicate_like", F.lit(1)), flags_path, batch_id)
-        earlier.unpersist()
-        rows.unpersist()
-
-    stream = file_stream(spark, source, CITY_PAYMENTS, files_per_batch)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{output_dir}/_checkpoint")
+        batch.unpersist()
+
+    run_until_caught_up(events.writeStream.foreachBatch(process), f"{output_dir}/_checkpoint")
 
 
 def current_duplicate_flags(spark: SparkSession, output_dir: str) -> DataFrame:

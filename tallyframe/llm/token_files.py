@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -30,8 +31,9 @@ from .textarrays import text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id in the files
-CACHED_PIECES = 400_000
+CACHED_PIECES = 1_000_000  # about 200 MB
 BREAK = "\0"
+ENDINGS = (".", ",")
 
 
 class TextEncoder:
@@ -50,29 +52,57 @@ class TextEncoder:
         before = parts["pre_tokenizer"] or {}
         self.by_piece = parts["normalizer"] is None and before.get("type") == "ByteLevel" and not before.get("add_prefix_space")
         self.by_piece = self.by_piece and before.get("use_regex", True)
-        self.known: dict[str, bytes] = {}
+        line_break = self._ids("\n")
+        self.line_break = line_break[0]
+        self.by_piece = self.by_piece and len(line_break) == 1
+        self.endings = {x: self._ids(x).tobytes() for x in ENDINGS}
+        self.known = {"": b"", "\n": line_break.tobytes()}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, self.kind).tobytes() for x in found]
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _pieces(self, text: str) -> list[str] | None:
+    def _in_pieces(self, text: str) -> bool:
         if not self.by_piece or BREAK in text or any(t in text for t in self.special):
-            return None
-        if text.count(" ") + text.count("\n") + 1 != len(text.split()):
-            return None
-        return text.replace(" ", BREAK + " ").replace("\n", BREAK + "\n" + BREAK).split(BREAK)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        pieces = [self._pieces(t) for t in texts]
-        new = set().union(*(p for p in pieces if p)).difference(self.known)
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known = {}
-            new = set().union(*(p for p in pieces if p))
-        new = list(new)
-        self.known.update(zip(new, self._whole(new), strict=True))
-        rest = iter(self._whole([t for t, p in zip(texts, pieces, strict=True) if p is None]))
-        return [next(rest) if p is None else b"".join(map(self.known.__getitem__, p)) for p in pieces]
+            return False
+        return text.count(" ") + text.count("\n") + 1 == len(text.split())
+
+    def _look_up(self, pieces: list[str]) -> list[bytes]:
+        """Ids of distinct pieces; new ones are encoded together, a line break between each two.
+
+        A full stop or comma after a letter is a token of its own, so words are known without it.
+        """
+        stems = [p[:-1] if p[-1:] in ENDINGS and p[-2:-1].isalpha() else p for p in pieces]
+        found = list(map(self.known.get, stems))
+        new = list({s for s, ids in zip(stems, found) if ids is None})
+        if new:
+            ids = self._ids("\n".join(new))
+            width, raw = ids.itemsize, ids.tobytes()
+            ends = [*(np.flatnonzero(ids == self.line_break) * width).tolist(), len(raw)]
+            added = {s: raw[a:b] for s, a, b in zip(new, [0, *(x + width for x in ends)], ends)}
+            if len(self.known) < CACHED_PIECES:  # words seen first are mostly the frequent ones
+                self.known.update(added)
+            found = [added[s] if ids is None else ids for s, ids in zip(stems, found)]
+        return [ids if s is p else ids + self.endings[p[-1]] for p, s, ids in zip(pieces, stems, found)]
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; none of them may be null."""
+        plain = texts.to_pylist()
+        in_pieces = [self._in_pieces(t) for t in plain]
+        marked = pc.replace_substring(texts.filter(pa.array(in_pieces, pa.bool_())), " ", BREAK + " ")
+        lists = pc.split_pattern(pc.replace_substring(marked, "\n", BREAK + "\n" + BREAK), BREAK)
+        coded = lists.flatten().dictionary_encode()
+        found = self._look_up(coded.dictionary.to_pylist())
+        width = np.dtype(self.kind).itemsize
+        sizes = np.array([len(x) for x in found], np.int64) // width
+        begins = np.cumsum(sizes) - sizes
+        codes = coded.indices.to_numpy()
+        lengths = sizes[codes]
+        ends = np.cumsum(lengths)
+        place = np.repeat(begins[codes] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+        ids = np.frombuffer(b"".join(found), self.kind)[place].tobytes()
+        borders = np.concatenate([[0], ends])[np.cumsum([0, *pc.list_value_length(lists).to_pylist()])] * width
+        pieced = (ids[a:b] for a, b in zip(borders[:-1].tolist(), borders[1:].tolist(), strict=True))
+        return [next(pieced) if p else self._ids(t).tobytes() for t, p in zip(plain, in_pieces, strict=True)]
 
 
 _encoders: dict[int, TextEncoder] = {}
@@ -106,8 +136,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         name, counts, ids = uuid.uuid4().hex, [np.zeros(1, np.int64)], []
         with system.open_output_stream(f"{path}/{name}.tokens") as stream:
             for batch in batches:
-                for part in text_slices(batch, "text"):
-                    encoded = encoder.encode([t or "" for t in part.column("text").to_pylist()])
+                for part in text_slices(batch, "text", 8_000_000):
+                    encoded = encoder.encode(pc.fill_null(part.column("text"), ""))
                     for x in encoded:
                         stream.write(x + end)
                     counts.append(np.array([len(x) for x in encoded], np.int64) // len(end) + 1)

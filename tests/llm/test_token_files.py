@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from tallyframe.llm.files import file_system, new_folder
@@ -23,7 +24,7 @@ def test_same_ids_as_whole_texts():
     texts = [t or "" for t in TEXTS]
     want = [plain.encode(t, add_special_tokens=False).ids for t in texts]
     for _ in range(2):  # the second time from known pieces
-        assert [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(texts)] == want
+        assert [np.frombuffer(x, encoder.kind).tolist() for x in encoder.encode(pa.array(texts))] == want
 
 
 def test_files_read_back(spark):

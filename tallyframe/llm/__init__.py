@@ -2,5 +2,5 @@
 
 Nothing else in the library imports this subpackage. Each module holds one operator with
 a general interface and a job of ``(spark, base)`` that applies it to a table of the
-dataset folder ``base``. :mod:`.stages` chains five of them into a corpus pipeline.
+dataset folder ``base``.
 """

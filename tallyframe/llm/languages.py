@@ -14,13 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StringType, StructType
 
 from ..sources.tables import read_table
 from .textarrays import lower_ascii_table, runs, text_slices, utf8_buffer
 
 UNKNOWN = "und"
+PREDICTION = StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("languages", ArrayType(StringType()))
 GRAMS = 1 << 16
 ROUNDS = 8
 PENALTY = 4.0  # times the logarithm of the number of words, for each further language
@@ -125,33 +127,35 @@ def mixture_shares(model: LanguageModel, column: pa.Array) -> np.ndarray:
     return shares
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Predict the language of every row of ``docs`` (``doc_id``, ``text``; others are ignored).
+def text_language(model: LanguageModel, text: Column) -> Column:
+    """Language of a text column: ``lang_pred`` (the largest share), ``score`` (that share) and ``languages``.
 
-    Returns ``doc_id``, ``lang_pred`` (language with the largest share), ``score`` (that share)
-    and ``languages`` (the chosen set, largest share first). A text that is null or has no
+    ``languages`` is the chosen set, largest share first. A text that is null or has no
     letter, or any text under an empty model, is ``und`` with score 0.
     """
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(PREDICTION)
+    def predict(texts: pa.Array) -> pa.Array:
         names = np.array([*model.names, UNKNOWN], object)
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                shares = mixture_shares(model, part.column("text"))
-                shares[~part.column("lettered").to_numpy(zero_copy_only=False)] = 0
-                wide = np.column_stack([shares, np.full(len(shares), 1e-9)])
-                found = [[names[i] for i in np.argsort(-x, kind="stable") if x[i] > 0] for x in shares]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(names[wide.argmax(axis=1)], pa.string()), pa.array(shares.max(axis=1, initial=0.0)), pa.array(found, pa.list_(pa.string()))],
-                    names=["doc_id", "lang_pred", "score", "languages"],
-                )
+        labels, scores, sets = [], [], []
+        for part in text_slices(pa.RecordBatch.from_arrays([texts], names=["text"]), "text"):
+            shares = mixture_shares(model, part.column("text"))
+            labels += names[np.column_stack([shares, np.full(len(shares), 1e-9)]).argmax(axis=1)].tolist()
+            scores += shares.max(axis=1, initial=0.0).tolist()
+            sets += [[names[i] for i in np.argsort(-x, kind="stable") if x[i] > 0] for x in shares]
+        columns = [pa.array(labels, pa.string()), pa.array(scores, pa.float64()), pa.array(sets, pa.list_(pa.string()))]
+        return pa.StructArray.from_arrays(columns, names=PREDICTION.fieldNames())
 
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text.alias("text"), text.rlike(r"\p{L}").alias("lettered"))
-    return rows.mapInArrow(predict, "doc_id bigint, lang_pred string, score double, languages array<string>")
+    text = text.cast("string")
+    return predict(F.when(text.rlike(r"\p{L}"), text))
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id`` and the fields of :func:`text_language` for every row of ``docs`` (``doc_id``, ``text``)."""
+    return docs.select("doc_id", text_language(model, F.col("text")).alias("found")).select("doc_id", "found.*")
 
 
-def held_out_fold(folds: int, fold: int):
+def held_out_fold(folds: int, fold: int) -> Column:
     """True on documents whose CRC-32 of the id as text leaves ``fold`` when divided by ``folds``."""
     return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds == fold
 

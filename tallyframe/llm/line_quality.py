@@ -17,8 +17,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from ..sources.tables import read_table
 from .languages import held_out_fold
@@ -188,21 +189,21 @@ def train_line_quality(docs: DataFrame, labels: DataFrame, most: int = TRAINING_
     return fit_line_quality(features, np.concatenate([*lengths, np.zeros(0, np.int64)]), first, rows.column("quality").to_numpy().astype(int))
 
 
-def score_documents(docs: DataFrame, model: LineQualityModel) -> DataFrame:
-    """``doc_id`` and quality ``score`` (0 to 1) of every row of ``docs``; a null text counts as empty."""
+def quality_score(model: LineQualityModel, text: Column) -> Column:
+    """Quality score (0 to 1) of a text column; a null text counts as empty."""
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.scores(part.column("text")))], names=["doc_id", "score"])
+    @F.arrow_udf(DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        parts = [model.scores(part.column("text")) for part in text_slices(batch, "text")]
+        return pa.array(np.concatenate([*parts, np.zeros(0)]))
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return rows.mapInArrow(score, "doc_id bigint, score double")
+    return score(text.cast("string"))
 
 
 def document_quality_scores(spark: SparkSession, base: str) -> DataFrame:
     """Quality of every text in ``documents``, learned from labels outside the held-out third."""
     docs = read_table(spark, base, "documents")
     model = train_line_quality(docs, read_table(spark, base, "labels").where(~held_out_fold(3, 1)))
-    scored = score_documents(docs, model)
+    scored = docs.select("doc_id", quality_score(model, F.col("text")).alias("score"))
     return scored.select("doc_id", held_out_fold(3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType
 
 from .textarrays import mix64, span_hashes, text_slices, utf8_buffer, words
 
@@ -69,13 +70,13 @@ def fingerprint_likeness(one: str, other: str) -> float:
     return float(np.isin(lowest, a, assume_unique=True)[np.isin(lowest, b, assume_unique=True)].sum() / len(lowest))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
     batch = pa.RecordBatch.from_arrays([texts], names=["text"])
     return pa.array([x for part in text_slices(batch, "text") for x in fingerprints(part.column("text"))], pa.string())
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(DoubleType())
 def _likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     pairs = zip(one.to_pylist(), other.to_pylist(), strict=True)
     return pa.array([None if a is None or b is None else fingerprint_likeness(a, b) for a, b in pairs], pa.float64())

@@ -14,11 +14,13 @@ def round_half_away(value: Column | str, places: int) -> Column:
     """Round to ``places`` decimals with halves away from zero.
 
     Written as ``sign(x) * floor(|x| * 10^p + 0.5) / 10^p`` so the same double
-    arithmetic gives the same answer in any SQL engine.
+    arithmetic gives the same answer in any SQL engine. Values so large that a
+    double holds no such decimals are returned as they are.
     """
     x = col_or_lit(value)
     scale = float(10**places)
-    return F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    rounded = F.signum(x) * F.floor(F.abs(x) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.when(F.abs(x) < F.lit(2.0**53 / scale), rounded).otherwise(x.cast("double"))
 
 
 def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
@@ -26,12 +28,6 @@ def safe_divide(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(col_or_lit(numerator).cast("double"), col_or_lit(denominator).cast("double"))
 
 
-def finite_or_null(value: Column | str) -> Column:
-    """Null for NaN and +/- infinity, the value otherwise."""
-    x = col_or_lit(value)
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), F.lit(None)).otherwise(x)
-
-
 def strip_ws(value: Column | str) -> Column:
     """Remove leading and trailing white space of every kind (tabs and newlines too)."""
     return F.regexp_replace(col_or_lit(value), r"^\s+|\s+$", "")
@@ -45,11 +41,3 @@ def log1p_clipped(value: Column | str) -> Column:
 
 def sigmoid(linear: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-linear))
-
-
-def null_safe_join_condition(left, right, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond

@@ -143,7 +143,7 @@ SPLIT_PURCHASES_SQL = _CLEAN + """
 , small AS (SELECT * FROM clean WHERE check_amount > 0 AND check_amount < 5000),
 win AS (
     SELECT p.payment_id, p.agency, p.payee_name, p.issue_date,
-           count(*) AS window_payments, sum(q.check_amount) AS window_amount
+           count(*) AS window_payments, sum(q.check_amount::DECIMAL(38, 6))::DOUBLE AS window_amount
     FROM small p JOIN small q ON q.agency = p.agency AND q.payee_name = p.payee_name
         AND date_diff('day', q.issue_date, p.issue_date) BETWEEN 0 AND 6
     GROUP BY p.payment_id, p.agency, p.payee_name, p.issue_date

@@ -28,7 +28,7 @@ def quality_report(raw: DataFrame) -> DataFrame:
         aggs.append(F.count_if(x.isNull() | (strip_ws(x) == "")).alias(f"null:{c}"))
     for c in DATE_COLUMNS:
         x = F.col(c)
-        bad = x.isNotNull() & (strip_ws(x) != "") & parse_complaint_date(x).isNull()
+        bad = x.isNotNull() & parse_complaint_date(x).isNull()
         aggs.append(F.count_if(bad).alias(f"unparsable date:{c}"))
     received, sent = parse_complaint_date(F.col("date_received")), parse_complaint_date(F.col("date_sent_to_company"))
     aggs.append(F.count_if(received.isNotNull() & sent.isNotNull() & (sent < received)).alias("sent before received:*"))

@@ -256,7 +256,7 @@ COMPLAINT_QUALITY_REPORT_SQL = (
     + "\nUNION ALL\n"
     + "\nUNION ALL\n".join(
         f"SELECT 'unparsable date', '{c}', count(*) FILTER (WHERE {c} IS NOT NULL "
-        f"AND regexp_replace({c}, '^\\s+|\\s+$', '', 'g') <> '' AND ({_date_sql(c)}) IS NULL), "
+        f"AND ({_date_sql(c)}) IS NULL), "
         f"(SELECT n FROM r) FROM bank_complaints"
         for c in ["date_received", "date_sent_to_company"]
     )

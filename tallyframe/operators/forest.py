@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.ranking import ordered_totals
 from .audit import hash_uniform
 
 EULER_GAMMA = 0.5772156649
@@ -90,42 +89,22 @@ def fit_isolation_forest(
     if n == 0:
         raise ValueError("isolation forest needs at least one row")
     psi = min(max_samples, n)
+    # Each tree draws its own psi rows: those with the smallest hash of (seed, tree, id). A
+    # threshold on the hash first leaves a margin above psi, so only drawn rows are copied.
     narrow = features.select(id_col, *feature_cols)
-    if n >= n_trees * psi:
-        # One seeded draw of n_trees * psi distinct rows; consecutive blocks of psi
-        # rows in the (random) draw order form the trees' samples.
-        u = hash_uniform(seed, F.col(id_col))
-        pool_size = n_trees * psi
-        frac = min(1.0, (pool_size * 1.1 + 50) / n)
-        drawn = narrow.withColumn("_u", u)
-        candidates = drawn.where(F.col("_u") < frac) if frac < 1.0 else drawn
-        if frac < 1.0 and candidates.count() < pool_size:
-            candidates = drawn
-        ranked = ordered_totals(candidates, [F.col("_u"), F.col(id_col)], row_number="_k")
-        samples = (
-            ranked.where(F.col("_k") <= pool_size)
-            .withColumn("tree", ((F.col("_k") - 1) / psi).cast("int"))
-            .drop("_k", "_u")
-        )
-    else:
-        # Fewer rows than n_trees * psi: each tree draws its own psi rows. A row
-        # is a candidate for a tree when its (seed, tree, id) hash falls under a
-        # threshold that leaves a margin above psi; the psi smallest hashes win.
-        tree_ids = F.array(*[F.lit(t) for t in range(n_trees)])
-        frac = min(1.0, (1.3 * psi + 30) / n)
-        u = hash_uniform(seed, F.concat_ws(":", F.col("tree").cast("string"), F.col(id_col).cast("string")))
-        drawn = narrow.withColumn("tree", F.explode(tree_ids)).withColumn("_u", u)
-
-        def candidates_at(threshold: float) -> DataFrame:
-            return drawn.where(F.col("_u") < threshold) if threshold < 1.0 else drawn
-
-        candidates = candidates_at(frac)
-        if frac < 1.0:
-            fewest = candidates.groupBy("tree").count().agg(F.min("count"), F.count(F.lit(1))).first()
-            if fewest[1] < n_trees or fewest[0] < psi:
-                candidates = candidates_at(1.0)
-        w = Window.partitionBy("tree").orderBy(F.col("_u"), F.col(id_col))
-        samples = candidates.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi).drop("_k", "_u")
+    trees = F.array(*[F.lit(t) for t in range(n_trees)])
+    draw = lambda tree: hash_uniform(seed, F.concat_ws(":", F.lit("forest"), tree.cast("string"), F.col(id_col).cast("string")))
+    limit = min(1.0, (1.3 * psi + 30) / n)
+    while True:
+        candidates = narrow.withColumn("tree", F.explode(F.filter(trees, lambda t: draw(t) < limit)))
+        if limit == 1.0:
+            break
+        sizes = candidates.groupBy("tree").count().agg(F.min("count"), F.count(F.lit(1))).first()
+        if sizes[1] == n_trees and sizes[0] >= psi:
+            break
+        limit = min(1.0, 2 * limit)
+    w = Window.partitionBy("tree").orderBy(draw(F.col("tree")), F.col(id_col))
+    samples = candidates.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi).drop("_k")
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     grow = _grower(feature_cols, seed, max_depth, id_col)
     nodes = samples.groupBy("tree").applyInPandas(grow, schema=NODE_SCHEMA)

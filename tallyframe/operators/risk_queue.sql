@@ -1,83 +1,61 @@
--- Company review queue over a table of deduplicated complaints named `complaints`
--- (columns complaint_id, date_received, product, issue, company, state,
--- timely_response, consumer_disputed). Spark SQL.
-WITH base AS (
-    SELECT
-        company,
-        product,
-        state,
-        timely_response,
-        consumer_disputed,
-        trunc(date_received, 'MM') AS complaint_month
+-- Company review queue over deduplicated complaints in a table named `complaints`. Spark SQL.
+--
+-- The complaints are read once, into counts by company, product, state and month. Every company
+-- figure is a sum over those counts. Shares of companies with a smaller value come from joining
+-- one running count for each distinct value, so ties share their percentile.
+WITH cells AS (
+    SELECT company, product, state, trunc(date_received, 'MM') AS month,
+           count(*) AS n, sum(1 - timely_response) AS late, count(timely_response) AS answered,
+           sum(consumer_disputed) AS disputed, count(consumer_disputed) AS judged
     FROM complaints
     WHERE company IS NOT NULL
+    GROUP BY ALL
 ),
-monthly_company AS (
-    SELECT company, complaint_month,
-           count(*) AS monthly_complaints,
-           avg(1 - timely_response) AS monthly_untimely_rate
-    FROM base
-    GROUP BY company, complaint_month
-),
-monthly_trend AS (
-    SELECT *,
-           lag(monthly_complaints) OVER (PARTITION BY company ORDER BY complaint_month)
-               AS prior_month_complaints
-    FROM monthly_company
-),
-month_rollup AS (
-    SELECT company,
-           max(monthly_complaints) AS peak_monthly_complaints,
-           max(CASE WHEN prior_month_complaints > 0
-                    THEN (monthly_complaints - prior_month_complaints)
-                         / CAST(prior_month_complaints AS DOUBLE) END) AS maximum_monthly_growth
-    FROM monthly_trend
+companies AS (
+    SELECT company, sum(n) AS volume, sum(late) / sum(answered) AS late_share,
+           sum(disputed) / sum(judged) AS disputed_share, count(DISTINCT state) AS states
+    FROM cells
     GROUP BY company
 ),
-product_counts AS (
-    SELECT company, product, count(*) AS product_complaints
-    FROM base
-    GROUP BY company, product
-),
-product_ranks AS (
-    SELECT company, product,
-           row_number() OVER (PARTITION BY company
-                              ORDER BY product_complaints DESC, product ASC NULLS LAST) AS product_rank
-    FROM product_counts
+main_products AS (
+    -- The most frequent product; of equally frequent ones the first by name, null last.
+    SELECT company, min_by(product, struct(-n, product IS NULL, product)) AS product
+    FROM (SELECT company, product, sum(n) AS n FROM cells GROUP BY company, product)
+    GROUP BY company
 ),
-company_base AS (
-    SELECT company,
-           count(*) AS complaint_count,
-           avg(1 - timely_response) AS untimely_rate,
-           avg(CAST(consumer_disputed AS DOUBLE)) AS dispute_rate,
-           count(DISTINCT state) AS states
-    FROM base
+growth AS (
+    SELECT company, max(n) AS peak, max((n - earlier) / earlier) AS steepest
+    FROM (
+        SELECT company, n, lag(n) OVER (PARTITION BY company ORDER BY month) AS earlier
+        FROM (SELECT company, month, sum(n) AS n FROM cells GROUP BY company, month)
+    )
     GROUP BY company
 ),
-company_rollup AS (
-    SELECT c.company, p.product AS primary_product, c.complaint_count, c.untimely_rate,
-           c.dispute_rate, c.states, m.peak_monthly_complaints, m.maximum_monthly_growth
-    FROM company_base c
-    LEFT JOIN month_rollup m ON c.company = m.company
-    LEFT JOIN product_ranks p ON c.company = p.company AND p.product_rank = 1
+volume_places AS (
+    SELECT volume, sum(count(*)) OVER (ORDER BY volume) - count(*) AS smaller FROM companies GROUP BY volume
+),
+late_places AS (
+    SELECT late_share, sum(count(*)) OVER (ORDER BY late_share) - count(*) AS smaller FROM companies GROUP BY late_share
 ),
-scored AS (
-    SELECT *,
-           100 * (0.55 * percent_rank() OVER (ORDER BY complaint_count)
-                + 0.45 * percent_rank() OVER (ORDER BY untimely_rate)) AS risk_score
-    FROM company_rollup
+scores AS (
+    SELECT c.*, 100 * (0.55D * (v.smaller / others) + 0.45D * (l.smaller / others)) AS score
+    FROM companies c
+    JOIN volume_places v ON c.volume = v.volume
+    JOIN late_places l ON c.late_share <=> l.late_share
+    CROSS JOIN (SELECT greatest(count(*) - 1, 1) AS others FROM companies)
 )
 SELECT
-    CAST(row_number() OVER (ORDER BY risk_score DESC, complaint_count DESC, company) AS INT) AS risk_rank,
-    company,
-    primary_product,
-    complaint_count,
-    sign(100 * untimely_rate) * floor(abs(100 * untimely_rate) * 100 + 0.5) / 100 AS untimely_rate_pct,
-    sign(100 * dispute_rate) * floor(abs(100 * dispute_rate) * 100 + 0.5) / 100 AS dispute_rate_pct,
+    row_number() OVER (ORDER BY score DESC, volume DESC, s.company) AS risk_rank,
+    s.company,
+    p.product AS primary_product,
+    volume AS complaint_count,
+    floor(100 * late_share * 100 + 0.5D) / 100D AS untimely_rate_pct,
+    floor(100 * disputed_share * 100 + 0.5D) / 100D AS dispute_rate_pct,
     states,
-    peak_monthly_complaints,
-    sign(100 * coalesce(maximum_monthly_growth, 0.0))
-        * floor(abs(100 * coalesce(maximum_monthly_growth, 0.0)) * 100 + 0.5) / 100 AS maximum_monthly_growth_pct,
-    sign(risk_score) * floor(abs(risk_score) * 100 + 0.5) / 100 AS risk_score
-FROM scored
+    peak AS peak_monthly_complaints,
+    sign(coalesce(steepest, 0D)) * floor(abs(100 * coalesce(steepest, 0D)) * 100 + 0.5D) / 100D AS maximum_monthly_growth_pct,
+    floor(score * 100 + 0.5D) / 100D AS risk_score
+FROM scores s
+JOIN main_products p ON s.company = p.company
+JOIN growth g ON s.company = g.company
 ORDER BY risk_rank

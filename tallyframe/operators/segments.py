@@ -77,16 +77,22 @@ def _ordered_for_fit(z: DataFrame) -> DataFrame:
     return z.repartitionByRange(parts, ID).sortWithinPartitions(ID)
 
 
-def fit_kmeans(z: DataFrame, k: int = N_SEGMENTS, seed: int = 42, starts: int = 3, max_iter: int = 100):
-    """Best of ``starts`` MLlib k-means fits by training cost; returns (centres, cost)."""
+def fit_kmeans(z: DataFrame, k: int = N_SEGMENTS, seed: int = 42, starts: int = 20, max_iter: int = 100):
+    """Best of ``starts`` MLlib k-means fits by training cost; returns (centres, cost).
+
+    Equal rows are one weighted point, so the answers' few distinct combinations are
+    fitted, not every respondent. Points are sorted, so a seed gives the same fit.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
     cols = [c for c in z.columns if c.startswith("z_")]
-    data = VectorAssembler(inputCols=cols, outputCol="_v").transform(_ordered_for_fit(z)).select("_v").cache()
+    points = z.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("_w"))
+    points = points.repartitionByRange(*cols).sortWithinPartitions(*cols)
+    data = VectorAssembler(inputCols=cols, outputCol="_v").transform(points).select("_v", "_w").cache()
     best = None
     for s in range(starts):
-        model = KMeans(k=k, seed=seed + 7919 * s, maxIter=max_iter, tol=1e-9, featuresCol="_v").fit(data)
+        model = KMeans(k=k, seed=seed + 7919 * s, maxIter=max_iter, tol=1e-6, featuresCol="_v", weightCol="_w").fit(data)
         cost = model.summary.trainingCost
         if best is None or cost < best[1]:
             best = ([list(map(float, c)) for c in model.clusterCenters()], cost)
@@ -107,26 +113,20 @@ def nearest_centre(centres: list[list[float]], cols: list[str]) -> F.Column:
     return best
 
 
-def assign_segments(z: DataFrame, centres: list[list[float]], polish_rounds: int = 20) -> DataFrame:
-    """Nearest-centre labels, then Lloyd steps until every row is nearest its own segment mean."""
+def assign_segments(z: DataFrame, centres: list[list[float]], most_rounds: int = 1000) -> DataFrame:
+    """Nearest-centre labels, after Lloyd steps until every row is nearest its own segment mean."""
     cols = [c for c in z.columns if c.startswith("z_")]
-    labelled = z.withColumn("segment", nearest_centre(centres, cols).cast("int")).cache()
-    for _ in range(polish_rounds):
-        means = labelled.groupBy("segment").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        by_seg = {r["segment"]: [r[c] for c in cols] for r in means}
-        new_centres = [by_seg.get(i, centres[i]) for i in range(len(centres))]
-        relabelled = z.withColumn("segment", nearest_centre(new_centres, cols).cast("int")).cache()
-        changed = relabelled.alias("n").join(labelled.alias("o"), ID).where(
-            F.col("n.segment") != F.col("o.segment")
-        ).count()
-        labelled.unpersist()
-        labelled, centres = relabelled, new_centres
-        if changed == 0:
-            break
-    return labelled.select(ID, "segment")
-
-
-def kmeans_segments(z: DataFrame, k: int = N_SEGMENTS, seed: int = 42, starts: int = 3) -> DataFrame:
+    for _ in range(most_rounds):
+        label = nearest_centre(centres, cols)
+        means = {r["_s"]: [r[c] for c in cols] for r in z.groupBy(label.alias("_s")).agg(*[F.avg(c).alias(c) for c in cols]).collect()}
+        moved = [means.get(i, centre) for i, centre in enumerate(centres)]
+        if z.where(nearest_centre(moved, cols) != label).isEmpty():
+            return z.select(ID, label.cast("int").alias("segment"))
+        centres = moved
+    raise RuntimeError(f"segments still change after {most_rounds} rounds")
+
+
+def kmeans_segments(z: DataFrame, k: int = N_SEGMENTS, seed: int = 42, starts: int = 20) -> DataFrame:
     centres, _ = fit_kmeans(z, k, seed, starts)
     return assign_segments(z, centres)
 

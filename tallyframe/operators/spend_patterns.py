@@ -116,12 +116,12 @@ def split_purchases(
     small = payments.where((F.col("check_amount") > 0) & (F.col("check_amount") < threshold))
     keys = ["agency", "payee_name"]
     daily = small.groupBy(*keys, "issue_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("check_amount").alias("_amt")
+        F.count(F.lit(1)).alias("_n"), F.sum(F.col("check_amount").cast("decimal(38,6)")).alias("_amt")  # exact at the threshold
     )
     daily = daily.withColumn("_day", F.datediff(F.col("issue_date"), F.lit("1970-01-01")))
     w = Window.partitionBy(*keys).orderBy("_day").rangeBetween(-(window_days - 1), 0)
     daily = daily.withColumns(
-        {"window_payments": F.sum("_n").over(w), "window_amount": F.sum("_amt").over(w)}
+        {"window_payments": F.sum("_n").over(w), "window_amount": F.sum("_amt").over(w).cast("double")}
     ).where((F.col("window_payments") >= 2) & (F.col("window_amount") >= threshold))
     out = small.join(daily.select(*keys, "issue_date", "window_payments", "window_amount"),
                      [*keys, "issue_date"])

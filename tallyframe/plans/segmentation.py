@@ -117,7 +117,7 @@ def bootstrap_stability(
         w = _poisson_weight(seed, b)
         zb = z.withColumn("_bw", w).where(F.col("_bw") > 0)
         centres = ops.fit_kmeans_weighted(zb, "_bw", seed=seed + b)
-        refit = ops.assign_segments(z, centres, polish_rounds=0)
+        refit = z.select(ops.ID, ops.nearest_centre(centres, [c for c in z.columns if c.startswith("z_")]).alias("segment"))
         stats["ari"].append(ops.adjusted_rand_index(labels, refit).first()["ari"])
         cb = clean.withColumn(ops.WEIGHT, F.col(ops.WEIGHT) * w)
         coefs, _ = ops.weighted_least_squares(cb.where(F.col(ops.WEIGHT) > 0))

@@ -26,14 +26,19 @@ DEFAULT_CONF = {
 
 def build_session(
     master: str = "local[*]",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     app_name: str = "tallyframe",
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a SparkSession with the library's defaults."""
+    """Create (or reuse) a SparkSession with the library's defaults.
+
+    Shuffles of a local session have 8 partitions unless told otherwise; a cluster keeps
+    its own setting.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +20,16 @@ MANIFEST_SCHEMA = "dataset string, url string, rows bigint, retrieved_at timesta
 
 
 def row_digest(df: DataFrame) -> F.Column:
-    """SHA-256 of a row's canonical JSON (nulls kept as null fields)."""
-    payload = F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), {"ignoreNullFields": "false"})
+    """SHA-256 of a row's canonical JSON (nulls kept as null fields).
+
+    Timestamps count as microseconds since 1970, so every change shows and the session's
+    time zone does not matter.
+    """
+    fields = [
+        F.unix_micros(f"`{f.name}`").alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f"`{f.name}`")
+        for f in df.schema
+    ]
+    payload = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     return F.sha2(payload, 256)
 
 
@@ -39,8 +46,8 @@ def content_digest(df: DataFrame) -> DataFrame:
 
 
 def run_timestamp() -> dt.datetime:
-    """Now in UTC, whole seconds, as a naive UTC timestamp."""
-    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0, tzinfo=None)
+    """Now, in whole seconds; it carries UTC, so it means the same wherever the driver runs."""
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def dataset_manifest(df: DataFrame, dataset: str, url: str, retrieved_at: dt.datetime | None = None) -> DataFrame:
@@ -128,15 +135,6 @@ def finite_violations(datasets: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def local_file_sha256(path: str) -> str:
-    """SHA-256 of one local file, for files written by this process."""
-    digest = hashlib.sha256()
-    with open(path, "rb") as handle:
-        for block in iter(lambda: handle.read(1 << 20), b""):
-            digest.update(block)
-    return digest.hexdigest()
-
-
 def file_digests(spark, path: str) -> DataFrame:
     """SHA-256 and size of every file under ``path``, computed on the executors.
 

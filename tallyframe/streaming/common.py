@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -48,13 +49,17 @@ def replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty before the first batch)."""
+    return written_rows(spark, path, f"{schema}, {BATCH} bigint").where(F.col(BATCH) < batch_id).drop(BATCH)
+
+
+def written_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows under ``path`` in ``schema``; none if no batch has written any. Other failures are errors."""
     try:
-        df = spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.where(F.col(BATCH) < batch_id).drop(BATCH)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import complaints as ops
 from ..sources.schemas import BANK_COMPLAINTS
 from ..sources.tables import TABLE_ORDER
-from .common import ARRIVAL_ORDER, earlier_batches, file_stream, replace_batch, run_until_caught_up
+from .common import ARRIVAL_ORDER, earlier_batches, file_stream, replace_batch, run_until_caught_up, written_rows
 
 CLEAN_SCHEMA = (
     "complaint_id string, date_received date, product string, issue string, company string, "
@@ -65,12 +65,14 @@ def load_complaints_incrementally(
 
 
 def loaded_complaints(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/complaints").drop("batch_id").select(*ops.CONFORMED_COLUMNS)
+    return written_rows(spark, f"{output_dir}/complaints", CLEAN_SCHEMA).select(*ops.CONFORMED_COLUMNS)
 
 
 def current_monthly(spark: SparkSession, output_dir: str) -> DataFrame:
     """Monthly counts and untimely rates from all batch deltas."""
-    deltas = spark.read.parquet(f"{output_dir}/monthly_deltas")
+    deltas = written_rows(
+        spark, f"{output_dir}/monthly_deltas", "company string, complaint_month date, complaints bigint, untimely bigint"
+    )
     out = deltas.groupBy("company", "complaint_month").agg(
         F.sum("complaints").alias("monthly_complaints"), F.sum("untimely").alias("_untimely")
     )

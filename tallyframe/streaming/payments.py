@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import audit as ops
 from ..sources.schemas import CITY_PAYMENTS
-from .common import ARRIVAL_ORDER, earlier_batches, file_stream, replace_batch, run_until_caught_up
+from .common import ARRIVAL_ORDER, earlier_batches, file_stream, replace_batch, run_until_caught_up, written_rows
 
 KEY_SCHEMA = "payment_id bigint, agency string, payee_name string, check_amount double, issue_date date"
 
@@ -49,10 +49,7 @@ def flag_duplicates_incrementally(
 def current_duplicate_flags(spark: SparkSession, output_dir: str) -> DataFrame:
     """payment_id, duplicate_like for every payment seen so far."""
     seen = spark.read.parquet(f"{output_dir}/payments").select("payment_id")
-    try:
-        flagged = spark.read.parquet(f"{output_dir}/newly_flagged").select("payment_id").distinct()
-    except Exception:
-        flagged = spark.createDataFrame([], "payment_id bigint")
+    flagged = written_rows(spark, f"{output_dir}/newly_flagged", "payment_id bigint").distinct()
     return seen.join(flagged.withColumn("duplicate_like", F.lit(1)), "payment_id", "left").select(
         "payment_id", F.coalesce("duplicate_like", F.lit(0)).cast("int").alias("duplicate_like")
     )

@@ -14,7 +14,9 @@ similarity of at least ``similarity``. The work runs in four steps:
    document compares only with those not reached yet, so no list of all pairs is made.
    Groups with too many shingles for one task are dealt into blocks of several sorted
    orders instead, which overlap, so their links meet again in step 4.
-4. Connected components over the confirmed links of split groups.
+4. Connected components over the confirmed links. In groups that were dealt into blocks,
+   every document outside the largest component is then compared with the whole group,
+   block by block, so no link depends on two documents having met in a sorted order.
 
 The chance that a pair at the limit of 0.85 shares no region in any order is about 1 in
 100,000; pairs nearer to each other are missed less often still.
@@ -22,6 +24,7 @@ The chance that a pair at the limit of 0.85 shares no region in any order is abo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -219,19 +222,57 @@ def _confirm_cell(similarity: float):
     return confirm
 
 
-def _deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number blocks of at most ``GROUP_SHINGLES`` along rows sorted by group, order and signature."""
-    from pyspark import TaskContext
+def _deal_blocks(most: int):
+    """Number blocks of at most ``most`` shingles along rows sorted by group, order and signature."""
 
-    part, number, held, last = TaskContext.get().partitionId(), 0, 0, None
-    for batch in batches:
-        cells = []
-        for group, tree, size in zip(*(batch.column(c).to_pylist() for c in ("component", "tree", "n_shingles")), strict=True):
-            if (group, tree) != last or held + size > GROUP_SHINGLES:
-                number, held, last = number + 1, 0, (group, tree)
-            held += size
-            cells.append(f"{part}-{number}")
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(cells, pa.string())], names=["doc_id", "cell"])
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark import TaskContext
+
+        part, number, held, last = TaskContext.get().partitionId(), 0, 0, None
+        for batch in batches:
+            cells = []
+            for group, tree, size in zip(*(batch.column(c).to_pylist() for c in ("component", "tree", "n_shingles")), strict=True):
+                if (group, tree) != last or held + size > most:
+                    number, held, last = number + 1, 0, (group, tree)
+                held += size
+                cells.append(f"{part}-{number}")
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(cells, pa.string())], names=["doc_id", "cell"])
+
+    return deal
+
+
+def _unmet_cells(members: DataFrame, found: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Cells in which each document outside its group's largest component meets the whole group.
+
+    Linked sets have sizes within a factor of ``similarity``, so only neighbouring size
+    classes meet. Each class is hashed into blocks of about half of ``most`` shingles, and a
+    cell joins one block of outside documents with one block of the group.
+    """
+    size_class = F.floor(F.log("n_shingles") / (0.01 - math.log(similarity))).cast("int")
+    docs = members.join(found.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left").select(
+        "component", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part"), size_class.alias("size_class")
+    )
+    weights = docs.groupBy("component", "part").agg(F.sum("n_shingles").alias("weight"))
+    largest = weights.groupBy("component").agg(F.max_by("part", F.struct("weight", "part")).alias("largest"))
+    outside = docs.join(largest, "component").where("part <> largest")
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        count = F.ceil(2 * F.sum("n_shingles") / most).cast("int")
+        return rows.groupBy("component", "size_class").agg(count.alias("blocks"))
+
+    def meet(rows: DataFrame, others: DataFrame, cell: list[str]) -> DataFrame:
+        theirs = blocks(others).select("component", F.col("size_class").alias("other_class"), F.col("blocks").alias("others"))
+        return (
+            rows.join(blocks(rows), ["component", "size_class"])
+            .withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+            .withColumn("other_class", F.explode(F.array(*[F.col("size_class") + d for d in (-1, 0, 1)])))
+            .join(theirs, ["component", "other_class"])
+            .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("others") - 1)))
+            .select("doc_id", F.concat_ws("-", "component", *cell).alias("cell"))
+        )
+
+    own, other = ["size_class", "block"], ["other_class", "other_block"]
+    return meet(outside, docs, own + other).union(meet(docs, outside, other + own)).distinct()
 
 
 def _in_orders(profiles: DataFrame) -> DataFrame:
@@ -251,7 +292,7 @@ def _in_orders(profiles: DataFrame) -> DataFrame:
     return profiles.mapInArrow(permute, f"{kinds}, tree int, path binary")
 
 
-def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
+def near_duplicates(docs: DataFrame, similarity: float = 0.85, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
     """Group near-duplicate documents of ``docs`` (``doc_id`` bigint, ``text`` string; other columns are ignored).
 
     Returns ``doc_id``, ``n_shingles`` (distinct five-word shingles; a shorter text counts
@@ -259,6 +300,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
     ``kept`` (true on the document that stands for its group), one row per input row.
     Null and blank texts have no shingles and are linked with nothing. Rows that share a
     ``doc_id`` are one document, linked through any of their texts; a row without an id is kept alone.
+    ``group_shingles`` bounds the memory of a confirming task, not what is found.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     narrow = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -289,24 +331,31 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85) -> DataFrame:
         F.sum("n_shingles").alias("weight")
     )
     members = members.join(weights, "component").checkpoint()
-    small = members.where(F.col("weight") <= GROUP_SHINGLES).select("doc_id", F.col("component").cast("string").alias("cell"))
+    small = members.where(F.col("weight") <= group_shingles).select("doc_id", F.col("component").cast("string").alias("cell"))
+    large = members.where(F.col("weight") > group_shingles)
     order = ["component", *order]
-    large = (
-        _in_orders(members.where(F.col("weight") > GROUP_SHINGLES).select("component", "doc_id", "n_shingles", "signature"))
+    dealt = (
+        _in_orders(large.select("component", "doc_id", "n_shingles", "signature"))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(_deal_blocks, "doc_id bigint, cell string")
-    )
-    links = (
-        narrow.join(small.unionByName(large), "doc_id")
-        .select("cell", "doc_id", "text")
-        .mapInArrow(_shingle_batches, "cell string, doc_id bigint, shingles binary")
-        .groupBy("cell")
-        .applyInArrow(_confirm_cell(similarity), "doc_id bigint, root bigint")
-        .where("root <> doc_id")
-        .select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
+        .mapInArrow(_deal_blocks(group_shingles), "doc_id bigint, cell string")
     )
-    found = connected_components(links)
+
+    def confirmed(cells: DataFrame) -> DataFrame:
+        return (
+            narrow.join(cells, "doc_id")
+            .select("cell", "doc_id", "text")
+            .mapInArrow(_shingle_batches, "cell string, doc_id bigint, shingles binary")
+            .groupBy("cell")
+            .applyInArrow(_confirm_cell(similarity), "doc_id bigint, root bigint")
+            .where("root <> doc_id")
+            .select(F.col("root").alias("a"), F.col("doc_id").alias("b"))
+        )
+
+    found = connected_components(confirmed(small.unionByName(dealt)))
+    if not large.isEmpty():
+        unmet = confirmed(_unmet_cells(large, found, similarity, group_shingles))
+        found = connected_components(unmet.union(found.select("component", "node")))
 
     by_set = distinct.select("set_key", F.col("doc_id").alias("node")).join(found, "node", "left")
     by_set = by_set.select("set_key", F.coalesce("component", "node").alias("component_id"))

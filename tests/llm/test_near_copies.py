@@ -50,13 +50,17 @@ def test_equals_brute_force(spark):
     assert got == brute_components(rows)
 
 
-def test_large_group_is_dealt_into_blocks(spark, monkeypatch):
-    monkeypatch.setattr("tallyframe.llm.near_copies.GROUP_SHINGLES", 5_000)
+def test_groups_too_large_for_one_task_equal_brute_force(spark):
     rng = random.Random(5)
-    words = [f"w{k}" for k in range(300)]
-    rows = [(i, altered(words, 2, rng)) for i in range(100)]
+    rows = []
+    for group in range(3):  # two or three changed words put pairs on either side of the limit
+        words = [f"w{group}-{k}" for k in range(300)]
+        rows += [altered(words, rng.choice([2, 3, 3, 4]), rng) for _ in range(60)]
+        rows += [altered(words[:255], 1, rng) for _ in range(5)]
+    rng.shuffle(rows)
+    rows = list(enumerate(rows))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, group_shingles=1_500).collect()}
     assert got == brute_components(rows)
 
 

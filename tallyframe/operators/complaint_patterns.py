@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import strip_ws
+from ..functions.expressions import safe_divide, strip_ws
 from ..functions.ranking import exact_quantiles, ordered_totals, percent_ranks_strict
 from ..sources.provenance import row_digest
 from ..sources.tables import TABLE_ORDER
@@ -142,3 +142,34 @@ def distinct_approx(complaints: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("company", rsd).alias("approx_companies"),
         F.approx_count_distinct("state", rsd).alias("approx_states"),
     )
+
+
+def growth_drivers(complaints: DataFrame) -> DataFrame:
+    """Products and issues ranked by how much they add to the year's change in complaints.
+
+    Compares the twelve months up to the latest one with the twelve before. ``mix_shift_points``
+    is the change of a group's share in percentage points; ``acceleration`` sets the last three
+    months' pace against the recent year's.
+    """
+    month = 12 * F.year("date_received") + F.month("date_received")
+    monthly = complaints.groupBy("product", "issue", month.alias("_month")).agg(F.count(F.lit(1)).alias("_n"))
+    aged = monthly.crossJoin(monthly.agg(F.max("_month").alias("_last"))).withColumn("_age", F.col("_last") - F.col("_month"))
+
+    def within(first: int, months: int) -> F.Column:
+        inside = F.col("_age").between(first, first + months - 1)
+        return F.sum(F.when(inside, F.col("_n")).otherwise(0)).cast("bigint")
+
+    groups = aged.where(F.col("_age") < 2 * YEAR_MONTHS).groupBy("product", "issue").agg(
+        within(0, YEAR_MONTHS).alias("recent"), within(YEAR_MONTHS, YEAR_MONTHS).alias("earlier"),
+        within(0, RECENT_MONTHS).alias("_latest"),
+    )
+    totals = groups.agg(F.sum("recent").alias("_all_recent"), F.sum("earlier").alias("_all_earlier"))
+    share = safe_divide(F.col("recent"), F.col("_all_recent")) - safe_divide(F.col("earlier"), F.col("_all_earlier"))
+    rows = groups.crossJoin(totals).select(
+        "product", "issue", "recent", "earlier", (F.col("recent") - F.col("earlier")).alias("change"),
+        (F.lit(100.0) * share).alias("mix_shift_points"),
+        safe_divide(F.col("_latest") / F.lit(float(RECENT_MONTHS)), F.col("recent") / F.lit(float(YEAR_MONTHS))).alias("acceleration"),
+    )
+    order = [F.col("change").desc(), F.col("recent").desc(), F.col("product").asc_nulls_last(), F.col("issue").asc_nulls_last()]
+    ranked = ordered_totals(rows, order, row_number="driver_rank")
+    return ranked.select(F.col("driver_rank").cast("int").alias("driver_rank"), *rows.columns)

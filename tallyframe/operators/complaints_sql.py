@@ -273,3 +273,22 @@ SELECT 'exact repeat', '*', (SELECT n FROM r) - (SELECT count(*) FROM (SELECT DI
        (SELECT n FROM r)
 """
 )
+
+
+COMPLAINT_GROWTH_DRIVERS_SQL = _CLEAN + """
+, aged AS (
+    SELECT product, issue,
+           date_diff('month', date_trunc('month', date_received),
+                     (SELECT max(date_trunc('month', date_received)) FROM complaints)) AS age
+    FROM complaints
+), counted AS (
+    SELECT product, issue, count(*) FILTER (WHERE age < 12) AS recent,
+           count(*) FILTER (WHERE age >= 12) AS earlier, count(*) FILTER (WHERE age < 3) AS latest
+    FROM aged WHERE age < 24 GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY recent - earlier DESC, recent DESC, product ASC NULLS LAST, issue ASC NULLS LAST) AS driver_rank,
+       product, issue, recent, earlier, recent - earlier AS change,
+       100.0 * (recent / nullif(sum(recent) OVER (), 0) - earlier / nullif(sum(earlier) OVER (), 0)) AS mix_shift_points,
+       (latest / 3.0) / nullif(recent / 12.0, 0) AS acceleration
+FROM counted
+"""

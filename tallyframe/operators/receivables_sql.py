@@ -38,3 +38,16 @@ SELECT invoice_id, split, 'segment=' || level AS feature,
 FROM split, levels
 """
 )
+
+
+INVOICE_HISTORY_SQL = """
+WITH inv AS (SELECT DISTINCT * FROM receivable_invoices)
+SELECT i.invoice_id, i.customer_id, i.invoice_date, count(e.invoice_id) AS prior_invoices,
+       count(e.invoice_id) FILTER (WHERE e.due_date + 30 < i.invoice_date) AS known_outcomes,
+       avg(e.late_30) FILTER (WHERE e.due_date + 30 < i.invoice_date) AS known_late_rate,
+       coalesce(sum(e.amount) FILTER (WHERE e.due_date + 30 >= i.invoice_date), 0) AS pending_amount,
+       i.amount / nullif(avg(e.amount), 0) AS relative_amount,
+       coalesce(i.invoice_date - min(e.invoice_date), 0) AS customer_days
+FROM inv i LEFT JOIN inv e ON e.customer_id = i.customer_id AND e.invoice_date < i.invoice_date
+GROUP BY i.invoice_id, i.customer_id, i.invoice_date, i.amount
+"""

@@ -206,3 +206,43 @@ def align_statements(lines: DataFrame) -> DataFrame:
     out = items.join(complete, ["company", "period_end"], "left_semi")
     out = out.withColumn("capex", F.abs("capex"))
     return out.select("company", "period_end", *STATEMENT_METRICS).na.drop(subset=STATEMENT_METRICS)
+
+
+def releasable_cash(cycled: DataFrame) -> DataFrame:
+    """Cash that each company would free if its receivable and inventory days fell to a target.
+
+    Three targets for the latest usable year: the company's own median over its last three
+    usable years, the median of all companies in that calendar year, and five days less.
+    Years without revenue, cost of goods or days are not usable.
+    """
+    usable = cycled.where((F.col("revenue") > 0) & (F.col("cogs") > 0) & F.col("dso").isNotNull() & F.col("dio").isNotNull())
+    usable = usable.withColumn("_year", F.year("period_end"))
+    newest = Window.partitionBy("company").orderBy(F.col("period_end").desc(), "dso", "dio", "revenue", "cogs")
+    ranked = usable.withColumn("_age", F.row_number().over(newest)).where(F.col("_age") <= 3)
+    own = ranked.groupBy("company").agg(F.median("dso").alias("_own_dso"), F.median("dio").alias("_own_dio"))
+    peers = [
+        exact_quantiles(usable, days, {f"_peer_{days}": 0.5}, by=["_year"]).select("_year", f"_peer_{days}") for days in ("dso", "dio")
+    ]
+    latest = ranked.where(F.col("_age") == 1).join(own, "company").join(peers[0], "_year").join(peers[1], "_year")
+
+    def scenario(name: str, dso: F.Column, dio: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("scenario"), dso.alias("target_dso"), dio.alias("target_dio"))
+
+    def five_less(days: str) -> F.Column:
+        return F.greatest(F.col(days) - F.lit(5.0), F.lit(0.0))
+
+    scenarios = F.array(
+        scenario("own_median", F.col("_own_dso"), F.col("_own_dio")),
+        scenario("peer_median", F.col("_peer_dso"), F.col("_peer_dio")),
+        scenario("five_days", five_less("dso"), five_less("dio")),
+    )
+    out = latest.select("company", "period_end", "dso", "dio", "revenue", "cogs", F.inline(scenarios))
+
+    def freed(days: str, flow: str) -> F.Column:
+        return F.greatest(F.col(days) - F.col(f"target_{days}"), F.lit(0.0)) / F.lit(DAYS_PER_YEAR) * F.col(flow)
+
+    out = out.withColumns({"receivables_cash": freed("dso", "revenue"), "inventory_cash": freed("dio", "cogs")})
+    return out.select(
+        "company", "period_end", "scenario", "target_dso", "target_dio", "receivables_cash", "inventory_cash",
+        (F.col("receivables_cash") + F.col("inventory_cash")).alias("releasable_cash"),
+    )

@@ -163,3 +163,30 @@ WHERE revenue IS NOT NULL AND cogs IS NOT NULL AND accounts_receivable IS NOT NU
   AND inventory IS NOT NULL AND accounts_payable IS NOT NULL
   AND operating_cash_flow IS NOT NULL AND capex IS NOT NULL
 """
+
+
+RELEASABLE_CASH_SQL = _METRICS + """
+, usable AS (
+    SELECT m.company, m.period_end, m.dso, m.dio, s.revenue, s.cogs,
+           row_number() OVER (PARTITION BY m.company ORDER BY m.period_end DESC) AS age
+    FROM metrics m JOIN annual_statements s ON m.company = s.company AND m.period_end = s.period_end
+    WHERE s.revenue > 0 AND s.cogs > 0 AND m.dso IS NOT NULL AND m.dio IS NOT NULL
+), own AS (
+    SELECT company, median(dso) AS dso, median(dio) AS dio FROM usable WHERE age <= 3 GROUP BY company
+), peer AS (
+    SELECT year(period_end) AS y, median(dso) AS dso, median(dio) AS dio FROM usable GROUP BY y
+), targets AS (
+    SELECT u.*, 'own_median' AS scenario, o.dso AS target_dso, o.dio AS target_dio
+    FROM usable u JOIN own o ON u.company = o.company WHERE age = 1
+    UNION ALL
+    SELECT u.*, 'peer_median', p.dso, p.dio FROM usable u JOIN peer p ON year(u.period_end) = p.y WHERE age = 1
+    UNION ALL
+    SELECT u.*, 'five_days', greatest(dso - 5, 0), greatest(dio - 5, 0) FROM usable u WHERE age = 1
+), cash AS (
+    SELECT company, period_end, scenario, target_dso, target_dio,
+           greatest(dso - target_dso, 0) / 365 * revenue AS receivables_cash,
+           greatest(dio - target_dio, 0) / 365 * cogs AS inventory_cash
+    FROM targets
+)
+SELECT *, receivables_cash + inventory_cash AS releasable_cash FROM cash
+"""

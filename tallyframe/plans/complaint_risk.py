@@ -109,3 +109,7 @@ def company_four_part_risk(spark: SparkSession, base: str) -> DataFrame:
 
 def product_month_distinct(spark: SparkSession, base: str) -> DataFrame:
     return patterns.distinct_approx(_deduped(spark, base))
+
+
+def complaint_growth_drivers(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.growth_drivers(_deduped(spark, base))

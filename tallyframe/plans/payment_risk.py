@@ -37,7 +37,8 @@ def backtest_predictions(split: DataFrame):
         .select(*[c for c in split.columns if c not in ("split", "cutoff_date")])
         .distinct()
     )
-    scored = ops.score_invoices(test, ops.logistic_probability(coefs, cols), ops.NUMERIC_FEATURES)
+    test = ops.with_late_probability(test, coefs, cols)
+    scored = ops.score_invoices(test, F.col("late_probability"), ops.NUMERIC_FEATURES)
     return ev.risk_deciles(scored), coefs
 
 
@@ -46,3 +47,7 @@ def payment_risk_backtest(spark: SparkSession, base: str) -> DataFrame:
     split = ops.temporal_split(invoices(spark, base)).cache()
     predictions, _ = backtest_predictions(split)
     return predictions.select(*ops.SCORE_COLUMNS, "late_probability", "risk_decile")
+
+
+def invoice_history(spark: SparkSession, base: str) -> DataFrame:
+    return ops.history_features(invoices(spark, base))

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from ..operators import complaints as complaint_ops
 from ..operators import evaluation as ev
 from ..operators import receivables as rec
+from ..operators import segments as segment_ops
 from ..operators import statements as statement_ops
 from ..sources import files, provenance
 from ..sources.tables import table_path
-from . import complaint_risk, filings, payment_risk, spend_audit, working_capital
+from . import complaint_risk, filings, payment_risk, segmentation, spend_audit, working_capital
 
 
 def _write_metrics(df: DataFrame, path: str, name: str) -> None:
@@ -121,6 +122,21 @@ def spend_audit_report(spark: SparkSession, base: str, output_dir: str | None =
     return queue
 
 
+def respondent_segments(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Named segment of every respondent; with profiles, regression and headline of the same fit when asked."""
+    fit = segmentation.fitted_segments(spark, base)
+    clean, _, _, labels, profiles, names = fit
+    out = segmentation.named_respondents(labels, names)
+    if output_dir:
+        coefficients, _ = segment_ops.weighted_least_squares(clean)
+        terms = spark.createDataFrame(list(coefficients.items()), "term string, coefficient double")
+        _write_metrics(segmentation.headline_of(*fit), f"{output_dir}/segment_metrics", "segment summary")
+        files.csv_sink(out, f"{output_dir}/respondent_segments", decimals=None)
+        files.csv_sink(profiles.join(names, "segment"), f"{output_dir}/segment_profiles", decimals=None)
+        files.csv_sink(terms, f"{output_dir}/wellbeing_regression", decimals=None)
+    return out
+
+
 def fail_on_violations(violations: DataFrame) -> DataFrame:
     """Raise when the violation table has rows; otherwise return it (empty)."""
     rows = violations.limit(50).collect()

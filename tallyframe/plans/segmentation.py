@@ -41,7 +41,7 @@ def regression_fit_diagnostics(spark: SparkSession, base: str) -> DataFrame:
     return ops.regression_diagnostics(coefs, z)
 
 
-def _segmentation(spark: SparkSession, base: str, seed: int = 42):
+def fitted_segments(spark: SparkSession, base: str, seed: int = 42):
     clean = clean_survey(spark, base).cache()
     complete = ops.complete_cases(clean).cache()
     z = ops.standardized_features(complete).cache()
@@ -53,13 +53,19 @@ def _segmentation(spark: SparkSession, base: str, seed: int = 42):
 
 def segmentation_report(spark: SparkSession, base: str) -> DataFrame:
     """Segment profiles of the k-means segments with their names."""
-    *_, profiles, names = _segmentation(spark, base)
+    *_, profiles, names = fitted_segments(spark, base)
     return profiles.join(names, "segment").orderBy("wellbeing_order")
 
 
 def segmentation_headline(spark: SparkSession, base: str) -> DataFrame:
     """Counts, stability over refit seeds, R squared and the well-being gap of segments."""
-    clean, complete, z, labels, profiles, names = _segmentation(spark, base)
+    return headline_of(*fitted_segments(spark, base))
+
+
+def headline_of(
+    clean: DataFrame, complete: DataFrame, z: DataFrame, labels: DataFrame, profiles: DataFrame, names: DataFrame
+) -> DataFrame:
+    """The segmentation headline of a fit at hand."""
     aris = [ops.adjusted_rand_index(labels, ops.kmeans_segments(z, seed=s)).first()["ari"] for s in ops.REFIT_SEEDS]
     coefs, rz = ops.weighted_least_squares(clean)
     diag = ops.regression_diagnostics(coefs, rz)
@@ -110,7 +116,7 @@ def bootstrap_stability(
     resamples with replacement without moving rows; k-means uses the weights as
     row weights and the regression multiplies them into the survey weights.
     """
-    clean, complete, z, labels, _, _ = _segmentation(spark, base)
+    clean, complete, z, labels, _, _ = fitted_segments(spark, base)
     base_coefs, _ = ops.weighted_least_squares(clean)
     stats: dict[str, list[float]] = {"ari": [], **{t: [] for t in base_coefs}}
     for b in range(replicates):
@@ -156,3 +162,8 @@ def _poisson_weight(seed: int, replicate: int) -> F.Column:
     for k in reversed(range(len(cdf))):
         draw = F.when(u < F.lit(cdf[k]), F.lit(k)).otherwise(draw)
     return draw.cast("double")
+
+
+def named_respondents(labels: DataFrame, names: DataFrame) -> DataFrame:
+    """Each respondent with the name of its segment."""
+    return labels.join(names, "segment").select(ops.ID, F.col("segment_name").alias("segment"))

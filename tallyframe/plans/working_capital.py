@@ -49,3 +49,7 @@ def cycle_deterioration_streaks(spark: SparkSession, base: str) -> DataFrame:
 
 def aligned_statement_lines(spark: SparkSession, base: str) -> DataFrame:
     return ops.align_statements(read_table(spark, base, "statement_lines"))
+
+
+def releasable_cash_scenarios(spark: SparkSession, base: str) -> DataFrame:
+    return ops.releasable_cash(ops.with_cash_cycle(ops.average_balances(annual_statements(spark, base))))

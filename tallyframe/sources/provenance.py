@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,13 +117,56 @@ def finite_report(df: DataFrame) -> DataFrame:
     return row.select(F.explode(entries).alias("_e")).select("_e.*")
 
 
+def _non_finite_places(value: F.Column, kind: T.DataType, path: F.Column) -> F.Column | None:
+    """Paths of the NaN and infinite numbers in ``value``, one entry for each; None if its type has no such numbers."""
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        places = F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), F.array(path))
+    elif isinstance(kind, T.StructType):
+        parts = [_non_finite_places(value[f.name], f.dataType, F.concat(path, F.lit(f".{f.name}"))) for f in kind]
+        parts = [p for p in parts if p is not None]
+        places = F.concat(*parts) if parts else None
+    elif isinstance(kind, T.ArrayType):
+        if _non_finite_places(F.lit(None), kind.elementType, path) is None:
+            return None
+        places = F.flatten(F.transform(value, lambda x: _non_finite_places(x, kind.elementType, path)))
+    elif isinstance(kind, T.MapType):
+        if _non_finite_places(F.lit(None), kind.valueType, path) is None:
+            return None
+
+        def entry(x: F.Column) -> F.Column:
+            return _non_finite_places(x["value"], kind.valueType, F.concat(path, F.lit("."), x["key"].cast("string")))
+
+        places = F.flatten(F.transform(F.map_entries(value), entry))
+    else:
+        return None
+    return None if places is None else F.coalesce(places, F.array().cast("array<string>"))
+
+
+def non_finite_paths(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Places in structs, lists and map values that hold NaN or infinity: ``keys``, ``path``, ``non_finite``.
+
+    A path joins field names and map keys with dots; the elements of a list share its path. Nulls
+    are allowed anywhere. Clean rows give nothing.
+    """
+    fields = [(f, _non_finite_places(F.col(f"`{f.name}`"), f.dataType, F.lit(f.name))) for f in df.schema if f.name not in keys]
+    places = [p for _, p in fields if p is not None]
+    found = F.explode(F.concat(*places) if places else F.array().cast("array<string>")).alias("path")
+    return df.select(*keys, found).groupBy(*keys, "path").agg(F.count(F.lit(1)).alias("non_finite"))
+
+
+def publish_records(df: DataFrame, path: str, name: str = "records") -> None:
+    """Write ``df`` as JSON lines; write nothing and fail if any number in it is NaN or infinite."""
+    assert_publishable(df, name)
+    df.write.mode("overwrite").json(path)
+
+
 def assert_publishable(df: DataFrame, name: str = "table") -> None:
-    """Fail when ``df`` is empty or any floating-point value is NaN or infinite."""
+    """Fail when ``df`` is empty or any floating-point value, at any depth, is NaN or infinite."""
     if df.limit(1).count() == 0:
         raise ValueError(f"{name} is empty and cannot be published")
-    bad = finite_report(df).where(F.col("non_finite") > 0).collect()
+    bad = non_finite_paths(df).orderBy("path").limit(50).collect()
     if bad:
-        raise ValueError(f"{name} has non-finite values in: {[r.column_name for r in bad]}")
+        raise ValueError(f"{name} has non-finite values in: {[r.path for r in bad]}")
 
 
 def finite_violations(datasets: dict[str, DataFrame]) -> DataFrame:

@@ -68,19 +68,23 @@ def test_temporal_split_and_errors(spark):
         ops.temporal_split(spark.createDataFrame([("a", dt.date(2024, 1, 1))], "invoice_id string, invoice_date date"))
 
 
-def test_logistic_fit_matches_newton(spark):
+@pytest.mark.parametrize("levels", [2, 1_500])
+def test_logistic_fit_matches_newton(spark, levels):
     rng = np.random.default_rng(3)
-    n = 600
+    n = 600 if levels == 2 else 2_000
     pdf = pd.DataFrame({c: rng.normal(size=n) for c in ops.NUMERIC_FEATURES})
-    pdf["segment"] = rng.choice(["SMB", "Enterprise"], n)
+    pdf["segment"] = [f"level {k % levels}" if k % 7 else None for k in range(n)]
     pdf["late_30"] = (rng.random(n) < 1 / (1 + np.exp(-pdf["prior_late_rate"]))).astype(int)
     pdf["invoice_id"] = [f"i{k}" for k in range(n)]
     pdf["customer_id"] = "c"
     pdf["invoice_date"] = [dt.date(2024, 1, 1) + dt.timedelta(days=k % 100) for k in range(n)]
     split = ops.temporal_split(spark.createDataFrame(pdf)).cache()
     coefs, cols = ops.fit_logistic(split)
-    train = split.where("split = 'train'").select(*[cols[k].alias(k) for k in cols], "late_30").toPandas()
-    names = list(cols)
+    long = ops.invoice_features_long(split).where("split = 'train'").toPandas()
+    train = long.pivot(index="invoice_id", columns="feature", values="value")
+    names = list(train.columns)
+    assert len(names) == len(coefs) - 1 and (levels == 2 or len(names) > 1_000)
+    train = train.join(pdf.set_index("invoice_id")["late_30"])
     x = np.column_stack([np.ones(len(train)), train[names].to_numpy()])
     yv = train["late_30"].to_numpy()
     w = np.zeros(x.shape[1])
@@ -91,3 +95,6 @@ def test_logistic_fit_matches_newton(spark):
         w -= np.linalg.solve(x.T @ (x * (prob * (1 - prob))[:, None]) + reg, x.T @ (prob - yv) + reg @ w)
     got = np.array([coefs["intercept"]] + [coefs[k] for k in names])
     assert np.allclose(got, w, rtol=1e-4, atol=1e-6)
+    scored = ops.with_late_probability(split.where("split = 'train'"), coefs, cols).toPandas().set_index("invoice_id")
+    want = 1 / (1 + np.exp(-x @ w))
+    assert np.allclose(scored.loc[train.index, "late_probability"], want, atol=1e-4)

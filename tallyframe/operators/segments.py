@@ -8,7 +8,10 @@ only centres, k profile rows and a 7 x 7 system reach the driver.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+
 import numpy as np
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ REGRESSION_TARGET = "FWBscore"
 REGRESSION_PREDICTORS = ["SAVEHABIT", "SUBKNOWL1", "SCFHORIZON", "ABSORBSHOCK", "PPINCIMP", "FSscore"]
 SHOCK_RANGE = (1, 4)
 N_SEGMENTS = 4
+FITS_AT_ONCE = 8  # small k-means jobs that run side by side
 REFIT_SEEDS = [11, 29, 71, 101]
 # Segment names, from lowest to highest well-being; the middle two are told
 # apart by subjective knowledge (lower first).
@@ -81,7 +85,8 @@ def fit_kmeans(z: DataFrame, k: int = N_SEGMENTS, seed: int = 42, starts: int =
     """Best of ``starts`` MLlib k-means fits by training cost; returns (centres, cost).
 
     Equal rows are one weighted point, so the answers' few distinct combinations are
-    fitted, not every respondent. Points are sorted, so a seed gives the same fit.
+    fitted, not every respondent. Points are sorted, so a seed gives the same fit. The
+    starts are independent small jobs and run side by side.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -90,14 +95,18 @@ def fit_kmeans(z: DataFrame, k: int = N_SEGMENTS, seed: int = 42, starts: int =
     points = z.groupBy(*cols).agg(F.count(F.lit(1)).cast("double").alias("_w"))
     points = points.repartitionByRange(*cols).sortWithinPartitions(*cols)
     data = VectorAssembler(inputCols=cols, outputCol="_v").transform(points).select("_v", "_w").cache()
-    best = None
-    for s in range(starts):
-        model = KMeans(k=k, seed=seed + 7919 * s, maxIter=max_iter, tol=1e-6, featuresCol="_v", weightCol="_w").fit(data)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[1]:
-            best = ([list(map(float, c)) for c in model.clusterCenters()], cost)
+    data.count()
+
+    def fit(start: int) -> tuple[float, int, list[list[float]]]:
+        means = KMeans(k=k, seed=seed + 7919 * start, maxIter=max_iter, tol=1e-6, featuresCol="_v", weightCol="_w")
+        model = means.fit(data)
+        cost = float(f"{model.summary.trainingCost:.9g}")  # sums differ in the last digits from run to run
+        return cost, start, sorted(list(map(float, c)) for c in model.clusterCenters())
+
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        cost, _, centres = min(pool.map(inheritable_thread_target(fit), range(starts)))
     data.unpersist()
-    return best
+    return centres, cost
 
 
 def nearest_centre(centres: list[list[float]], cols: list[str]) -> F.Column:

@@ -99,7 +99,7 @@ def k_selection(spark: SparkSession, base: str, ks=K_RANGE) -> DataFrame:
     cols = [c for c in z.columns if c.startswith("z_")]
     rows = []
     for k in ks:
-        centres, cost = ops.fit_kmeans(z, k=k, starts=1)
+        centres, cost = ops.fit_kmeans(z, k=k, starts=5)
         labels = z.withColumn("segment", ops.nearest_centre(centres, cols).cast("int"))
         vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(labels)
         sil = ClusteringEvaluator(featuresCol="_v", predictionCol="segment").evaluate(vec)

@@ -84,3 +84,17 @@ def test_csv_scan_columns_cap_and_dates(spark, tmp_path):
     got = sorted(tuple(r) for r in out.collect())
     assert got == [("1", dt.date(2024, 1, 5)), ("2", None), ("3", None)]
     assert files.csv_scan(spark, str(tmp_path / "c"), row_cap=2).count() == 2
+
+
+def test_nested_numbers_are_checked_before_publishing(spark, tmp_path):
+    schema = "id int, x double, m map<string, struct<amounts: array<double>, note: string>>"
+    clean = [(1, 1.0, {"a": ([1.0, None], None), "b": (None, "n")}), (2, None, None), (3, 2.0, {"a": None})]
+    bad = [(4, float("nan"), {"a": ([float("inf"), 1.0, float("-inf")], "n")})]
+    assert provenance.non_finite_paths(spark.createDataFrame(clean, schema), ["id"]).count() == 0
+    found = provenance.non_finite_paths(spark.createDataFrame(clean + bad, schema), ["id"]).collect()
+    assert sorted(map(tuple, found)) == [(4, "m.a.amounts", 2), (4, "x", 1)]
+    with pytest.raises(ValueError, match="m.a.amounts"):
+        provenance.publish_records(spark.createDataFrame(bad, schema), f"{tmp_path}/bad")
+    assert not (tmp_path / "bad").exists()
+    provenance.publish_records(spark.createDataFrame(clean, schema), f"{tmp_path}/good")
+    assert spark.read.json(f"{tmp_path}/good").count() == 3

@@ -55,3 +55,22 @@ def test_failing_gate_stops_publishing(spark):
     with pytest.raises(ValueError):
         reports.fail_on_violations(bad)
     assert reports.fail_on_violations(bad.limit(0)).count() == 0
+
+
+def test_respondent_segments_are_published_with_their_fit(spark, data_root, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyframe.operators.segments.REFIT_SEEDS", [11])
+    base = f"{data_root}/sf0.001"
+    out = reports.respondent_segments(spark, base, str(tmp_path)).toPandas()
+    names = {"vulnerable", "developing saver", "informed but inconsistent", "resilient"}
+    assert set(out["segment"]) == names and out["PUF_ID"].is_unique
+
+    def written(name):
+        return spark.read.option("header", True).option("inferSchema", True).csv(f"{tmp_path}/{name}").toPandas()
+
+    assert len(written("respondent_segments")) == len(out)
+    profiles = written("segment_profiles").set_index("segment_name")
+    assert profiles["respondents"].to_dict() == out["segment"].value_counts().to_dict()
+    assert profiles["mean_FWBscore"].idxmin() == "vulnerable" and profiles["mean_FWBscore"].idxmax() == "resilient"
+    assert len(written("wellbeing_regression")) == 7
+    headline = spark.read.json(f"{tmp_path}/segment_metrics").first()
+    assert headline["clustered_rows"] == len(out) and headline["top_segment"] == "resilient"

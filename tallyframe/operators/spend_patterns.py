@@ -185,15 +185,16 @@ def _segment(length: F.Column, index: F.Column) -> tuple[F.Column, F.Column]:
     return start, seg_len
 
 
-def _candidate_pairs(names: DataFrame, max_distance: int) -> DataFrame:
-    """Pairs of names that may be within ``max_distance`` edits (a superset, never missing one).
+def _close_pairs(names: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs of different names within ``max_distance`` edits, with their ``distance``.
 
     Each name is cut into max_distance + 1 segments; a name within that many
     edits contains one of the segments unchanged, shifted by at most
     max_distance places (the pigeonhole filter of partition-based joins). Every
     name emits a fixed number of probe keys, however long it is. Only the longer
     name of a pair probes the segments of the shorter one, so each pair is
-    generated from one side (both sides when lengths are equal).
+    generated from one side (both sides when lengths are equal). The distance is taken
+    where a pair is found, so only true pairs are shuffled to remove repeats.
     """
     parts = max_distance + 1
     sized = names.withColumn("_len", F.length("name"))
@@ -223,9 +224,11 @@ def _candidate_pairs(names: DataFrame, max_distance: int) -> DataFrame:
         F.substring("name", at + F.lit(1), p_len).alias("_key"),
     )
     matched = probe.join(index, ["_target", "_i", "_key"]).where(F.col("_probe") != F.col("_indexed"))
-    return matched.select(
-        F.least("_probe", "_indexed").alias("name_a"), F.greatest("_probe", "_indexed").alias("name_b")
-    ).distinct()
+    pairs = matched.select(
+        F.least("_probe", "_indexed").alias("name_a"), F.greatest("_probe", "_indexed").alias("name_b"),
+        F.levenshtein("_probe", "_indexed", max_distance).alias("distance"),
+    )
+    return pairs.where(F.col("distance") >= 1).distinct()
 
 
 def near_duplicate_payees(payments: DataFrame) -> DataFrame:
@@ -236,10 +239,7 @@ def near_duplicate_payees(payments: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("payments"), F.count_distinct("payee_name").alias("_spellings"))
     )
     long_names = names.where(F.length("name") >= NEAR_DUPLICATE_MIN_LENGTH).select("name")
-    candidates = _candidate_pairs(long_names, NEAR_DUPLICATE_MAX_DISTANCE)
-    pairs = candidates.withColumn(
-        "distance", F.levenshtein("name_a", "name_b", NEAR_DUPLICATE_MAX_DISTANCE)
-    ).where(F.col("distance") >= 1)
+    pairs = _close_pairs(long_names, NEAR_DUPLICATE_MAX_DISTANCE)
     respelled = names.where(F.col("_spellings") > 1).select(
         F.col("name").alias("name_a"), F.col("name").alias("name_b"), F.lit(0).alias("distance")
     )

@@ -34,6 +34,11 @@ NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id in the files
 CACHED_PIECES = 1_000_000  # about 200 MB
 BREAK = "\0"
 ENDINGS = (".", ",")
+# White space other than a lone space or line break between two words; RE2's own \s knows only ASCII.
+IRREGULAR = (
+    "[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+    r"|[ \n]{2}|\A[ \n]|[ \n]\z"
+)
 
 
 class TextEncoder:
@@ -61,10 +66,11 @@ class TextEncoder:
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.kind)
 
-    def _in_pieces(self, text: str) -> bool:
-        if not self.by_piece or BREAK in text or any(t in text for t in self.special):
-            return False
-        return text.count(" ") + text.count("\n") + 1 == len(text.split())
+    def _in_pieces(self, texts: pa.Array, plain: list[str]) -> list[bool]:
+        if not self.by_piece:
+            return [False] * len(plain)
+        irregular = pc.match_substring_regex(texts, IRREGULAR).to_pylist()
+        return [not (i or BREAK in t or any(x in t for x in self.special)) for i, t in zip(irregular, plain, strict=True)]
 
     def _look_up(self, pieces: list[str]) -> list[bytes]:
         """Ids of distinct pieces; new ones are encoded together, a line break between each two.
@@ -87,7 +93,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text; none of them may be null."""
         plain = texts.to_pylist()
-        in_pieces = [self._in_pieces(t) for t in plain]
+        in_pieces = self._in_pieces(texts, plain)
         marked = pc.replace_substring(texts.filter(pa.array(in_pieces, pa.bool_())), " ", BREAK + " ")
         lists = pc.split_pattern(pc.replace_substring(marked, "\n", BREAK + "\n" + BREAK), BREAK)
         coded = lists.flatten().dictionary_encode()

@@ -14,6 +14,7 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 TEXTS = [
     "One line, it's 12 words.\nAnother", None, "", " ", "a  b", "tab\tand\x1cunit", "trail \n", "\nlead", "x\n\ny", "don't 'll re",
     "<|endoftext|> in a text", "nul\0byte", "été 漢字 漢字  z", "word " * 3000 + "end", "a\r\nb", "!!! ... ?", " ' s", "n 's 't\n's",
+    "Prices\n\n\tApples\tPears", "Title\n\n\nName\tPhone\tFax", "a  b\xa0c", " a\u3000b", "a\tb ",
 ]
 
 

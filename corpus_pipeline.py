@@ -20,6 +20,7 @@ from tallyframe.sources.tables import read_table
 
 LEAST_QUALITY = 0.5
 LEAST_LANGUAGE_SHARE = 0.35  # below it, a text has no main language
+COPY_SIMILARITY = 0.8  # from it, two texts are near copies
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group, and one of rows that are repeated whole."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
+    copies = near_duplicates(docs, COPY_SIMILARITY).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 

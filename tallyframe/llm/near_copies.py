@@ -18,12 +18,14 @@ similarity of at least ``similarity``. The work runs in four steps:
    every document outside the largest component is then compared with the whole group,
    block by block, so no link depends on two documents having met in a sorted order.
 
-The chance that a pair at the limit of 0.85 shares no region in any order is about 1 in
-100,000; pairs nearer to each other are missed less often still.
+A pair exactly at the limit is missed about once in 7,000 at 0.85 and once in 10,000 at 0.8:
+it shares no region in any order, or its signatures agree too little. Lower limits get more
+orders for this. Pairs nearer to each other are missed less often still.
 """
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Iterator
 
@@ -39,16 +41,22 @@ from .textarrays import lower_ascii_table, mix64, span_hashes, text_slices, utf8
 
 SHINGLE_WORDS = 5
 PLACES = 128  # minimum hashes in a signature
-ORDERS = 12  # sorted orders of the forest
+ORDERS = 12  # sorted orders of the forest at a limit of 0.85 or more
 LEAST_PREFIX = 3
 REGION_DOCS = 1024
 GROUP_SHINGLES = 2_000_000  # most shingles that one confirming task holds together
-SLACK = 0.13  # four standard errors of a similarity estimated from 128 places
+SLACK = 0.13  # four standard errors of a similarity of 0.85 estimated from 128 places
 
 _rng = np.random.default_rng(7)
 _FACTORS = _rng.integers(1, 2**63, PLACES, dtype=np.uint64) | np.uint64(1)
 _STEPS = _rng.integers(1, 2**63, SHINGLE_WORDS, dtype=np.uint64) | np.uint64(1)
-_PERMUTATIONS = [_rng.permutation(PLACES) for _ in range(ORDERS)]
+
+
+def _forest_size(similarity: float) -> tuple[int, float]:
+    """Number of orders and slack with which pairs at this limit are missed no more often than at 0.85."""
+    limit = min(similarity, 0.85)
+    orders = math.ceil(ORDERS * math.log(1 - 0.85**LEAST_PREFIX) / math.log(1 - limit**LEAST_PREFIX))
+    return orders, SLACK * math.sqrt(limit * (1 - limit) / (0.85 * 0.15))
 
 
 def _shingles(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -275,14 +283,16 @@ def _unmet_cells(members: DataFrame, found: DataFrame, similarity: float, most:
     return meet(outside, docs, own + other).union(meet(docs, outside, other + own)).distinct()
 
 
-def _in_orders(profiles: DataFrame) -> DataFrame:
+def _in_orders(profiles: DataFrame, orders: int) -> DataFrame:
     """Each row once for every sorted order, with its signature permuted."""
+    rng = copy.deepcopy(_rng)  # the same orders in every call
+    permutations = [rng.permutation(PLACES) for _ in range(orders)]
 
     def permute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, PLACES)
             rest = batch.drop_columns(["signature"])
-            for tree, places in enumerate(_PERMUTATIONS):
+            for tree, places in enumerate(permutations):
                 paths = pa.array([x.tobytes() for x in rows[:, places]], pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [*rest.columns, pa.array(np.full(len(rows), tree, np.int32)), paths], names=[*rest.schema.names, "tree", "path"]
@@ -316,10 +326,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, group_shingles: i
         .select("set_key", "first.*")
         .checkpoint()
     )
-    coarse = max(0.0, similarity - SLACK)
+    orders, slack = _forest_size(similarity)
+    coarse = max(0.0, similarity - slack)
     order = ["tree", "path", "doc_id"]
     candidates = (
-        _in_orders(distinct.select("doc_id", "signature"))
+        _in_orders(distinct.select("doc_id", "signature"), orders)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(_forest_links(coarse), "a bigint, b bigint")
@@ -335,7 +346,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, group_shingles: i
     large = members.where(F.col("weight") > group_shingles)
     order = ["component", *order]
     dealt = (
-        _in_orders(large.select("component", "doc_id", "n_shingles", "signature"))
+        _in_orders(large.select("component", "doc_id", "n_shingles", "signature"), orders)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInArrow(_deal_blocks(group_shingles), "doc_id bigint, cell string")

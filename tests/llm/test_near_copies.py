@@ -2,6 +2,7 @@
 
 import random
 
+from corpus_pipeline import drop_near_duplicates
 from tallyframe.llm.near_copies import near_duplicates
 
 
@@ -70,3 +71,22 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "A b c d e f"), (3, None)], schema)
     rows = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near_duplicates(docs).collect())
     assert rows == [(0, 0, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
+
+
+def test_lower_limit_equals_brute_force(spark):
+    rng = random.Random(6)
+    rows = []
+    for group in range(100):  # three to six changed words put pairs on either side of 0.8
+        words = [f"w{group}-{k}" for k in range(200)]
+        rows += [" ".join(words), *(altered(words, rng.randint(3, 6), rng) for _ in range(2))]
+    rows = list(enumerate(rows))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, similarity=0.8).collect()}
+    assert got == brute_components(rows, percent=80) != brute_components(rows)
+
+
+def test_pipeline_drops_near_copies_from_four_fifths(spark):
+    words = [f"w{k}" for k in range(14)]  # ten shingles; a new last word leaves 9 of 11 in common, two leave 8 of 12
+    rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "new"])), (3, " ".join([*words[:-2], "other", "end"]))]
+    kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
+from .near_copies import near_duplicates
 from .word_columns import word_count, words_of
 
 CAPACITY = 2048
 PER_SOURCE = 2
 GROUP_PIECES = 20_000
+COPY_SIMILARITY = 0.8  # from it, two texts are near copies
 
 
 def _bits(values: Sequence, least: int) -> list[int]:
@@ -103,12 +105,26 @@ def pack_documents(docs: DataFrame, length: str, cluster: str, source: str, capa
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Pack the whole ``documents`` table by words; texts with the same words, whatever the case, are one cluster."""
-    return pack_texts(read_table(spark, base, "documents"))
+    """Pack the whole ``documents`` table by words, near copies apart."""
+    return pack_copies_apart(read_table(spark, base, "documents"))
+
+
+def pack_copies_apart(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` like ``pack_texts``, with each group of near copies, whatever their case, as one cluster."""
+    text = F.lower("text")
+    key = F.xxhash64("doc_id", text)  # ids can be null, or shared by different texts
+    found = near_duplicates(docs.select(key.alias("doc_id"), text.alias("text")), COPY_SIMILARITY)
+    clusters = found.groupBy(F.col("doc_id").alias("key")).agg(F.min("component_id").alias("cluster"))
+    rows = docs.select("doc_id", word_count(F.col("text")).alias("words"), key.alias("key"), "source")
+    return pack_documents(rows.join(clusters, "key"), "words", "cluster", "source")
 
 
 def pack_texts(docs: DataFrame) -> DataFrame:
-    """Pack ``docs`` (``doc_id``, ``text``, ``source``) with the words of each text as its length."""
+    """Pack ``docs`` (``doc_id``, ``text``, ``source``) with the words of each text as its length.
+
+    Texts with the same words, whatever the case, are one cluster. This is enough where near
+    copies are gone already.
+    """
     cluster = F.xxhash64(F.array_join(words_of(F.lower("text")), " "))
     rows = docs.select("doc_id", word_count(F.col("text")).alias("words"), cluster.alias("cluster"), "source")
     return pack_documents(rows, "words", "cluster", "source")

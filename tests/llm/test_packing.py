@@ -3,7 +3,7 @@
 import random
 from collections import defaultdict
 
-from tallyframe.llm.packing import best_fit, pack_documents, pack_texts
+from tallyframe.llm.packing import best_fit, pack_copies_apart, pack_documents, pack_texts
 
 
 def plain_best_fit(lengths, clusters, sources, capacity, per_source):
@@ -55,3 +55,14 @@ def test_texts_and_empty_table(spark):
     rows = pack_texts(spark.createDataFrame([(1, "Same  words", "a"), (2, "same words", "b"), (3, None, None)], schema)).collect()
     bins = {r.doc_id: r.bin_id for r in rows}
     assert bins[1] != bins[2] and bins[3] is None
+
+
+def test_near_copies_are_packed_apart(spark):
+    words = [f"w{k}" for k in range(100)]
+    texts = [" ".join(words), " ".join([*words[:-1], "new"]), " ".join(words).upper(), "ÉA b", "éa  b", "alone", None]
+    rows = [(None if i == 2 else i, t, f"s{i}") for i, t in enumerate(texts)]
+    packed = pack_copies_apart(spark.createDataFrame([*rows, (0, "another text", "t")], "doc_id long, text string, source string")).collect()
+    bins = {(r.doc_id, r.length): r.bin_id for r in packed}
+    assert len(packed) == len(bins) == 8 and bins[6, 0] is None
+    assert len({bins[0, 100], bins[1, 100], bins[None, 100]}) == 3
+    assert bins[3, 2] != bins[4, 2]

@@ -66,7 +66,8 @@ def headline_of(
     clean: DataFrame, complete: DataFrame, z: DataFrame, labels: DataFrame, profiles: DataFrame, names: DataFrame
 ) -> DataFrame:
     """The segmentation headline of a fit at hand."""
-    aris = [ops.adjusted_rand_index(labels, ops.kmeans_segments(z, seed=s)).first()["ari"] for s in ops.REFIT_SEEDS]
+    refits = ops.fit_kmeans(z, [ops.Fit(seed=s) for s in ops.REFIT_SEEDS])
+    aris = ops.segment_agreement(labels, z, [centres for centres, _ in refits])
     coefs, rz = ops.weighted_least_squares(clean)
     diag = ops.regression_diagnostics(coefs, rz)
     named = profiles.join(names, "segment")
@@ -98,8 +99,7 @@ def k_selection(spark: SparkSession, base: str, ks=K_RANGE) -> DataFrame:
     z = standardized_survey(spark, base).cache()
     cols = [c for c in z.columns if c.startswith("z_")]
     rows = []
-    for k in ks:
-        centres, cost = ops.fit_kmeans(z, k=k, starts=5)
+    for k, (centres, cost) in zip(ks, ops.fit_kmeans(z, [ops.Fit(k=k) for k in ks]), strict=True):
         labels = z.withColumn("segment", ops.nearest_centre(centres, cols).cast("int"))
         vec = VectorAssembler(inputCols=cols, outputCol="_v").transform(labels)
         sil = ClusteringEvaluator(featuresCol="_v", predictionCol="segment").evaluate(vec)
@@ -112,23 +112,17 @@ def bootstrap_stability(
 ) -> DataFrame:
     """Poisson-bootstrap intervals for segment agreement (ARI) and regression coefficients.
 
-    Each replicate weights every respondent by a hashed Poisson(1) count, which
-    resamples with replacement without moving rows; k-means uses the weights as
-    row weights and the regression multiplies them into the survey weights.
+    Each replicate weights every respondent by a hashed Poisson(1) count, which resamples with
+    replacement without moving rows. Segments and regressions of all replicates are fitted
+    together, each with its own column of weights.
     """
-    clean, complete, z, labels, _, _ = fitted_segments(spark, base)
-    base_coefs, _ = ops.weighted_least_squares(clean)
-    stats: dict[str, list[float]] = {"ari": [], **{t: [] for t in base_coefs}}
-    for b in range(replicates):
-        w = _poisson_weight(seed, b)
-        zb = z.withColumn("_bw", w).where(F.col("_bw") > 0)
-        centres = ops.fit_kmeans_weighted(zb, "_bw", seed=seed + b)
-        refit = z.select(ops.ID, ops.nearest_centre(centres, [c for c in z.columns if c.startswith("z_")]).alias("segment"))
-        stats["ari"].append(ops.adjusted_rand_index(labels, refit).first()["ari"])
-        cb = clean.withColumn(ops.WEIGHT, F.col(ops.WEIGHT) * w)
-        coefs, _ = ops.weighted_least_squares(cb.where(F.col(ops.WEIGHT) > 0))
-        for t, v in coefs.items():
-            stats[t].append(v)
+    *_, z, labels, _, _ = fitted_segments(spark, base)
+    base_coefs, rows_used = ops.weighted_least_squares(clean_survey(spark, base))
+    weights = [_poisson_weight(seed, b) for b in range(replicates)]
+    refits = ops.fit_kmeans(z, [ops.Fit(seed=seed + b, weight=b) for b in range(replicates)], weights)
+    stats: dict[str, list[float]] = {"ari": ops.segment_agreement(labels, z, [centres for centres, _ in refits])}
+    resampled = ops.resampled_regressions(rows_used, weights)
+    stats |= {term: [coefs[term] for coefs in resampled] for term in base_coefs}
     full = {"ari": 1.0, **base_coefs}
     rows = []
     for metric, values in stats.items():

@@ -3,6 +3,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from tallyframe.operators import segments as ops
+from tallyframe.plans import segmentation as plans
 from tallyframe.sources.schemas import SURVEY_ANSWER_COLUMNS
 
 CENTRES = [(25, 2, 2, 2), (45, 3, 4, 3), (65, 5, 5, 4), (80, 6, 6, 5)]
@@ -87,3 +88,49 @@ def test_median_policy_fills_missing_values(spark):
     assert out["FWBscore"].tolist() == [10.0, 20.0, 30.0, 20.0]
     assert out["SCFHORIZON"].tolist() == [1.0, 2.0, 2.0, 4.0]
     assert ops.complete_cases(df).count() == 2
+
+
+def test_each_fit_is_as_good_as_plain_kmeans(spark):
+    rng = np.random.default_rng(2)
+    x = np.round(rng.normal(size=(500, 2)) * 3) / 2
+    weights = rng.integers(0, 4, 500)
+    z = spark.createDataFrame([(i, *map(float, p), int(w)) for i, (p, w) in enumerate(zip(x, weights, strict=True))], "PUF_ID long, z_a double, z_b double, w int")
+    fits = [ops.Fit(k=2), ops.Fit(k=5, seed=3), ops.Fit(k=5, weight=1)]
+    found = ops.fit_kmeans(z, fits, [F.lit(1.0), F.col("w")])
+    assert found == ops.fit_kmeans(z.repartition(7), fits, [F.lit(1.0), F.col("w")])
+    for fit, (centres, cost) in zip(fits, found, strict=True):
+        w = weights if fit.weight else np.ones(500)
+        best = np.inf
+        for _ in range(40):  # plain starts from random points
+            c = x[rng.choice(500, fit.k, replace=False, p=w / w.sum())]
+            for _ in range(60):
+                label = ((x[:, None] - c) ** 2).sum(axis=2).argmin(axis=1)
+                c = np.array([np.average(x[label == i], axis=0, weights=w[label == i]) if w[label == i].sum() else c[i] for i in range(fit.k)])
+            best = min(best, (((x[:, None] - c) ** 2).sum(axis=2).min(axis=1) * w).sum())
+        assert len(centres) == fit.k and cost <= 1.01 * best
+
+
+def test_agreement_and_resampling_equal_one_at_a_time(spark):
+    rng = np.random.default_rng(8)
+    survey = _survey(spark, rng).drop("truth")
+    clean = ops.survey_clean(survey).cache()
+    z = ops.standardized_features(ops.complete_cases(clean)).cache()
+    labels = ops.kmeans_segments(z).cache()
+    refits = [[[0.0] * 4, [1.0] * 4], [[-1.0] * 4, [0.0] * 4, [1.0] * 4]]
+    cols = [c for c in z.columns if c.startswith("z_")]
+    want = [ops.adjusted_rand_index(labels, z.select("PUF_ID", ops.nearest_centre(c, cols).alias("segment"))).first()["ari"] for c in refits]
+    assert np.allclose(ops.segment_agreement(labels, z, refits), want)
+    coefs, rows = ops.weighted_least_squares(clean)
+    same, doubled, _ = ops.resampled_regressions(rows, [F.lit(1.0), F.lit(2.0), F.col("PUF_ID") % 3])
+    assert np.allclose(list(same.values()), list(coefs.values())) and np.allclose(list(doubled.values()), list(coefs.values()))
+
+
+def test_published_comparisons(spark, data_root):
+    base = f"{data_root}/sf0.01"
+    selection = plans.k_selection(spark, base).orderBy("k").collect()
+    assert [r.k for r in selection] == list(range(2, 9))
+    assert all(a.within_ss > b.within_ss and -1 <= a.silhouette <= 1 for a, b in zip(selection, selection[1:]))
+    stability = {r.metric: r for r in plans.bootstrap_stability(spark, base).collect()}
+    assert set(stability) == {"ari", "intercept", *ops.REGRESSION_PREDICTORS}
+    assert all(r.lower_95 <= r.replicate_mean <= r.upper_95 and r.replicates == 10 for r in stability.values())
+    assert 0.3 < stability["ari"].replicate_mean <= 1

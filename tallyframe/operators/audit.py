@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import log1p_clipped, strip_ws
 from ..functions.ranking import average_rank_pct, average_rank_pcts, exact_quantiles, ordered_totals
+from ..functions.sizing import broadcast_if_small
 
 DUPLICATE_KEYS = ["agency", "payee_name", "check_amount", "issue_date"]
 FLAG_COLUMNS = ["duplicate_like", "missing_contract", "round_amount", "category_outlier"]
@@ -60,18 +61,20 @@ def payments_clean(raw: DataFrame) -> DataFrame:
     return typed.where(keep).select(*[c for c in PAYMENT_COLUMNS if c in raw.columns])
 
 
-def duplicate_flags(payments: DataFrame) -> DataFrame:
-    """payment_id and duplicate_like: 1 when another payment has the same four keys."""
+def with_duplicate_flag(payments: DataFrame) -> DataFrame:
+    """Add duplicate_like: 1 when another payment has the same four keys."""
     groups = payments.groupBy(*DUPLICATE_KEYS).agg(F.count(F.lit(1)).alias("_n"))
     p, g = payments.alias("p"), groups.alias("g")
     cond = None
     for k in DUPLICATE_KEYS:
         c = F.col(f"p.{k}").eqNullSafe(F.col(f"g.{k}"))
         cond = c if cond is None else cond & c
-    return p.join(g, cond).select(
-        F.col("p.payment_id").alias("payment_id"),
-        (F.col("g._n") > 1).cast("int").alias("duplicate_like"),
-    )
+    return p.join(g, cond).select("p.*", (F.col("g._n") > 1).cast("int").alias("duplicate_like"))
+
+
+def duplicate_flags(payments: DataFrame) -> DataFrame:
+    """payment_id and duplicate_like of every payment."""
+    return with_duplicate_flag(payments.select("payment_id", *DUPLICATE_KEYS)).select("payment_id", "duplicate_like")
 
 
 def missing_contract_flag() -> F.Column:
@@ -89,18 +92,14 @@ def round_amount_flag() -> F.Column:
 _ALL = "_all_payments"
 
 
-def category_outliers(payments: DataFrame) -> DataFrame:
-    """payment_id, robust_z and category_outlier from category medians of log amounts.
+def _category_statistics(payments: DataFrame) -> DataFrame:
+    """Centre and scale of the log amounts of each category, one row a category.
 
     Each payment is counted twice, under its category and under an all-payments
     group, so one median pass and one MAD pass give the category and the
     fallback statistics together.
     """
-    x = payments.select(
-        "payment_id",
-        F.coalesce("expense_category", F.lit(UNKNOWN_CATEGORY)).alias("_cat"),
-        log1p_clipped("check_amount").alias("_x"),
-    ).cache()
+    x = payments.select("payment_id", _category().alias("_cat"), log1p_clipped("check_amount").alias("_x")).cache()
     both = x.select(
         "payment_id", "_x",
         F.explode(F.array(F.struct(F.lit(False).alias("_global"), F.col("_cat").alias("_grp")),
@@ -118,13 +117,26 @@ def category_outliers(payments: DataFrame) -> DataFrame:
     scale = F.when(use_global, F.when(F.col("_gmad") == 0, F.lit(1.0)).otherwise(F.col("_gmad"))).otherwise(
         F.col("_mad")
     )
-    stats = stats.select("_cat", centre.alias("_centre"), scale.alias("_scale"))
-    z = F.lit(ROBUST_Z_SCALE) * (F.col("_x") - F.col("_centre")) / F.col("_scale")
-    out = x.join(stats, "_cat", "left").withColumn("robust_z", z)
-    return out.select(
-        "payment_id", "robust_z",
-        F.coalesce(F.col("robust_z") > ROBUST_Z_CUT, F.lit(False)).cast("int").alias("category_outlier"),
-    )
+    return stats.select("_cat", centre.alias("_centre"), scale.alias("_scale"))
+
+
+def _category() -> F.Column:
+    return F.coalesce("expense_category", F.lit(UNKNOWN_CATEGORY))
+
+
+def with_category_outlier(payments: DataFrame) -> DataFrame:
+    """Add robust_z and category_outlier from category medians of log amounts."""
+    stats = broadcast_if_small(_category_statistics(payments).cache())
+    z = F.lit(ROBUST_Z_SCALE) * (log1p_clipped("check_amount") - F.col("_centre")) / F.col("_scale")
+    out = payments.join(stats, _category() == F.col("_cat"), "left").withColumn("robust_z", z)
+    flag = F.coalesce(F.col("robust_z") > ROBUST_Z_CUT, F.lit(False)).cast("int")
+    return out.withColumn("category_outlier", flag).drop("_cat", "_centre", "_scale")
+
+
+def category_outliers(payments: DataFrame) -> DataFrame:
+    """payment_id, robust_z and category_outlier of every payment."""
+    narrow = payments.select("payment_id", "expense_category", "check_amount")
+    return with_category_outlier(narrow).select("payment_id", "robust_z", "category_outlier")
 
 
 def rule_flags(payments: DataFrame) -> DataFrame:
@@ -132,31 +144,20 @@ def rule_flags(payments: DataFrame) -> DataFrame:
     flagged = payments.withColumns(
         {"missing_contract": missing_contract_flag(), "round_amount": round_amount_flag()}
     )
-    dup = duplicate_flags(payments)
-    outl = category_outliers(payments).select("payment_id", "category_outlier")
-    return flagged.join(dup, "payment_id").join(outl, "payment_id")
-
-
-def _key_frequency(payments: DataFrame, key: str, name: str) -> DataFrame:
-    counts = payments.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return payments.select("payment_id", key).join(counts, key, "left").select(
-        "payment_id",
-        F.when(F.col(key).isNull(), F.lit(0.0)).otherwise(F.log1p(F.col("_n"))).alias(name),
-    )
+    return with_category_outlier(with_duplicate_flag(flagged)).drop("robust_z")
 
 
 def anomaly_features(flags: DataFrame) -> DataFrame:
     """Seven numeric features per payment for unsupervised scoring."""
-    payee = _key_frequency(flags, "payee_name", "payee_log_frequency")
-    agency = _key_frequency(flags, "agency", "agency_log_frequency")
-    base = flags.select(
-        "payment_id",
-        F.coalesce(log1p_clipped("check_amount"), F.lit(0.0)).alias("amount_log"),
-        *[F.col(c).cast("double").alias(c) for c in FLAG_COLUMNS],
-    )
-    out = base.join(payee, "payment_id").join(agency, "payment_id")
+    out = flags
+    for key in ("payee_name", "agency"):
+        counts = flags.where(F.col(key).isNotNull()).groupBy(F.col(key).alias(f"_{key}")).agg(F.count(F.lit(1)).alias(f"_{key}_n"))
+        out = out.join(counts, F.col(key) == F.col(f"_{key}"), "left")
+    frequency = lambda key: F.log1p(F.coalesce(f"_{key}_n", F.lit(0)))
     return out.select(
-        "payment_id", "amount_log", "payee_log_frequency", "agency_log_frequency", *FLAG_COLUMNS
+        "payment_id", F.coalesce(log1p_clipped("check_amount"), F.lit(0.0)).alias("amount_log"),
+        frequency("payee_name").alias("payee_log_frequency"), frequency("agency").alias("agency_log_frequency"),
+        *[F.col(c).cast("double").alias(c) for c in FLAG_COLUMNS],
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import evaluation as ev
 from ..operators import receivables as ops
+from ..operators import retraining
 from ..sources.tables import read_table
 
 
@@ -51,3 +52,8 @@ def payment_risk_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 def invoice_history(spark: SparkSession, base: str) -> DataFrame:
     return ops.history_features(invoices(spark, base))
+
+
+def monthly_retraining_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Performance by month of a model that is fitted again every month on outcomes known by then."""
+    return retraining.monthly_backtest(invoices(spark, base))

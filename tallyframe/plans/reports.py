@@ -17,8 +17,9 @@ from ..operators import receivables as rec
 from ..operators import segments as segment_ops
 from ..operators import statements as statement_ops
 from ..sources import files, provenance
-from ..sources.tables import table_path
+from ..sources.tables import read_table, table_path
 from . import complaint_risk, filings, payment_risk, segmentation, spend_audit, working_capital
+from .publishing import PROJECT_TABLES, declared_manifests, table_manifests
 
 
 def _write_metrics(df: DataFrame, path: str, name: str) -> None:
@@ -56,9 +57,14 @@ def complaint_risk_report(spark: SparkSession, base: str, output_dir: str | None
 
 
 def working_capital_report(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
-    """Per-row cash-cycle metrics; CSV at 4 decimals and summary JSON when asked."""
+    """Per-row cash-cycle metrics; CSV at 4 decimals and summary JSON when asked.
+
+    Fails if no company has a year that can be compared with the one before.
+    """
     statements = working_capital.annual_statements(spark, base)
     metrics = statement_ops.company_metrics(statements).cache()
+    if statement_ops.latest_comparable(metrics).isEmpty():
+        raise ValueError("working capital: no company has a comparable year")
     if output_dir:
         summary = statement_ops.working_capital_summary(statements, metrics)
         _write_metrics(summary, f"{output_dir}/working_capital_metrics", "working capital summary")
@@ -114,27 +120,41 @@ def payment_risk_backtest(spark: SparkSession, base: str, output_dir: str | None
 
 
 def spend_audit_report(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
-    """Top-250 review queue; queue and headline metrics written when asked."""
-    queue = spend_audit.spend_review_queue(spark, base).cache()
+    """Top-250 review queue; queue and headline metrics, with the recall of injected anomalies, written when asked."""
+    payments = spend_audit.clean_payments(spark, base).cache()
+    flags, _, queue = spend_audit.scored_queue(payments)
+    queue = queue.cache()
     if output_dir:
         queue.write.mode("overwrite").parquet(f"{output_dir}/review_queue")
-        _write_metrics(spend_audit.spend_headline(spark, base), f"{output_dir}/spend_metrics", "spend summary")
+        _write_metrics(spend_audit.headline_of(payments, flags, queue), f"{output_dir}/spend_metrics", "spend summary")
     return queue
 
 
+def _publish_segments(spark: SparkSession, fit: tuple, output_dir: str) -> None:
+    """Profiles, respondents, regression and headline of one fit."""
+    clean, _, _, labels, profiles, names = fit
+    coefficients, _ = segment_ops.weighted_least_squares(clean)
+    terms = spark.createDataFrame(list(coefficients.items()), "term string, coefficient double")
+    _write_metrics(segmentation.headline_of(*fit), f"{output_dir}/segment_metrics", "segment summary")
+    files.csv_sink(segmentation.named_respondents(labels, names), f"{output_dir}/respondent_segments", decimals=None)
+    files.csv_sink(profiles.join(names, "segment"), f"{output_dir}/segment_profiles", decimals=None)
+    files.csv_sink(terms, f"{output_dir}/wellbeing_regression", decimals=None)
+
+
 def respondent_segments(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
     """Named segment of every respondent; with profiles, regression and headline of the same fit when asked."""
     fit = segmentation.fitted_segments(spark, base)
-    clean, _, _, labels, profiles, names = fit
-    out = segmentation.named_respondents(labels, names)
     if output_dir:
-        coefficients, _ = segment_ops.weighted_least_squares(clean)
-        terms = spark.createDataFrame(list(coefficients.items()), "term string, coefficient double")
-        _write_metrics(segmentation.headline_of(*fit), f"{output_dir}/segment_metrics", "segment summary")
-        files.csv_sink(out, f"{output_dir}/respondent_segments", decimals=None)
-        files.csv_sink(profiles.join(names, "segment"), f"{output_dir}/segment_profiles", decimals=None)
-        files.csv_sink(terms, f"{output_dir}/wellbeing_regression", decimals=None)
-    return out
+        _publish_segments(spark, fit, output_dir)
+    return segmentation.named_respondents(fit[3], fit[5])
+
+
+def survey_segmentation_report(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
+    """Named segment profiles by well-being; with respondents, regression and headline of the same fit when asked."""
+    fit = segmentation.fitted_segments(spark, base)
+    if output_dir:
+        _publish_segments(spark, fit, output_dir)
+    return fit[4].join(fit[5], "segment").orderBy("wellbeing_order")
 
 
 def fail_on_violations(violations: DataFrame) -> DataFrame:
@@ -145,3 +165,11 @@ def fail_on_violations(violations: DataFrame) -> DataFrame:
     return violations
 
 
+def validate_published(spark: SparkSession, base: str, output_dir: str, tables=PROJECT_TABLES) -> DataFrame:
+    """Check tables against the manifests in ``output_dir`` and their numbers for NaN and infinity.
+
+    Raises with every violation found; returns the empty table of violations if there is none.
+    """
+    declared = declared_manifests(spark, output_dir, tables)
+    finite = provenance.finite_violations({t: read_table(spark, base, t) for t in tables})
+    return fail_on_violations(provenance.reconcile(declared, table_manifests(spark, base, tables)).unionByName(finite))

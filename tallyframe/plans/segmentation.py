@@ -51,12 +51,6 @@ def fitted_segments(spark: SparkSession, base: str, seed: int = 42):
     return clean, complete, z, labels, profiles, names
 
 
-def segmentation_report(spark: SparkSession, base: str) -> DataFrame:
-    """Segment profiles of the k-means segments with their names."""
-    *_, profiles, names = fitted_segments(spark, base)
-    return profiles.join(names, "segment").orderBy("wellbeing_order")
-
-
 def segmentation_headline(spark: SparkSession, base: str) -> DataFrame:
     """Counts, stability over refit seeds, R squared and the well-being gap of segments."""
     return headline_of(*fitted_segments(spark, base))

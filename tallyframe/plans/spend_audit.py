@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import audit as ops
 from ..operators import spend_patterns as patterns
+from ..functions.ranking import ordered_totals
 from ..functions.stats import standardize
 from ..operators.forest import fit_isolation_forest, score_isolation_forest
 from ..sources.tables import read_table
@@ -69,7 +70,8 @@ def isolation_forest_scores(spark: SparkSession, base: str) -> DataFrame:
     return forest_scores(clean_payments(spark, base))[1]
 
 
-def _queue(payments: DataFrame, seed: int = FOREST_SEED):
+def scored_queue(payments: DataFrame, seed: int = FOREST_SEED):
+    """Flags and evidence scores of all payments, and the review queue."""
     flags, anomaly = forest_scores(payments, seed)
     scores = ops.evidence_scores(flags, anomaly).cache()
     return flags, scores, ops.review_queue(flags, scores)
@@ -77,7 +79,7 @@ def _queue(payments: DataFrame, seed: int = FOREST_SEED):
 
 def spend_review_queue(spark: SparkSession, base: str) -> DataFrame:
     """The top-250 review queue with isolation-forest anomaly scores."""
-    return _queue(clean_payments(spark, base))[2]
+    return scored_queue(clean_payments(spark, base))[2]
 
 
 def injected_payments(spark: SparkSession, base: str) -> DataFrame:
@@ -92,13 +94,13 @@ def recall_of_injected(payments: DataFrame, injections: int = INJECTIONS, seed:
     reviewed = max(2 * m, int(RECALL_SHARE * n_total))
     flags, anomaly = forest_scores(combined.drop("injected"), seed)
     scores = ops.evidence_scores(flags, anomaly)
-    top = scores.orderBy(F.col("evidence_score").desc(), F.col("payment_id").asc()).limit(reviewed)
-    found = top.join(combined.select("payment_id", "injected"), "payment_id")
+    ranked = ordered_totals(scores.select("payment_id", "evidence_score"), [F.col("evidence_score").desc(), F.col("payment_id").asc()], row_number="_place")
+    found = combined.where("injected = 1").select("payment_id", "injected").join(ranked.where(F.col("_place") <= reviewed), "payment_id")
     return found.agg(
         F.lit(m).cast("bigint").alias("injected"),
         F.lit(reviewed).cast("bigint").alias("reviewed"),
-        F.sum("injected").cast("bigint").alias("found"),
-        (F.sum("injected") / F.lit(float(m))).alias("recall"),
+        F.count(F.lit(1)).alias("found"),
+        (F.count(F.lit(1)) / F.lit(float(m))).alias("recall"),
     )
 
 
@@ -109,8 +111,12 @@ def injection_recall(spark: SparkSession, base: str) -> DataFrame:
 def spend_headline(spark: SparkSession, base: str) -> DataFrame:
     """Counts, amounts, queue size and value, recall, top payee and flag totals."""
     payments = clean_payments(spark, base).cache()
-    flags, scores, queue = _queue(payments)
-    queue = queue.cache()
+    flags, _, queue = scored_queue(payments)
+    return headline_of(payments, flags, queue.cache())
+
+
+def headline_of(payments: DataFrame, flags: DataFrame, queue: DataFrame) -> DataFrame:
+    """The spend headline of a queue at hand. Its recall scores all payments once more, with injected ones among them."""
     money = "decimal(38,2)"
     totals = flags.agg(
         F.count(F.lit(1)).alias("payments"),

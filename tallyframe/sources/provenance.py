@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .tables import written_rows
+
 # Row digests are cut into four 60-bit chunks whose exact sums (decimal) are
 # combined into the dataset digest; sums do not depend on row order or splits.
 _CHUNKS = 4
@@ -34,16 +36,50 @@ def row_digest(df: DataFrame) -> F.Column:
     return F.sha2(payload, 256)
 
 
-def content_digest(df: DataFrame) -> DataFrame:
-    """One row: ``rows`` and ``sha256``, equal for the same multiset of rows in any order."""
+def _digest_sums(df: DataFrame) -> list[F.Column]:
+    """Row count and exact sums of row digests. They add up over any split of the rows."""
     h = row_digest(df)
-    chunk_sums = [
-        F.sum(F.conv(F.substring(h, 1 + i * _CHUNK_HEX, _CHUNK_HEX), 16, 10).cast("decimal(38,0)")).alias(f"_c{i}")
-        for i in range(_CHUNKS)
-    ]
-    agg = df.agg(F.count(F.lit(1)).alias("rows"), *chunk_sums)
+    chunks = [F.sum(F.conv(F.substring(h, 1 + i * _CHUNK_HEX, _CHUNK_HEX), 16, 10).cast("decimal(38,0)")).alias(f"_c{i}") for i in range(_CHUNKS)]
+    return [F.count(F.lit(1)).alias("rows"), *chunks]
+
+
+def _digest_of_sums() -> F.Column:
     parts = [F.col("rows").cast("string")] + [F.coalesce(F.col(f"_c{i}").cast("string"), F.lit("0")) for i in range(_CHUNKS)]
-    return agg.select("rows", F.sha2(F.concat_ws(":", *parts), 256).alias("sha256"))
+    return F.sha2(F.concat_ws(":", *parts), 256).alias("sha256")
+
+
+def content_digest(df: DataFrame) -> DataFrame:
+    """One row: ``rows`` and ``sha256``, equal for the same multiset of rows in any order."""
+    return df.agg(*_digest_sums(df)).select("rows", _digest_of_sums())
+
+
+FILE_SUMS = "file string, modified timestamp, bytes bigint, rows bigint, " + ", ".join(f"_c{i} decimal(38,0)" for i in range(_CHUNKS))
+
+
+def manifest_from_files(spark, dataset: str, path: str, folder: str, schema: T.StructType | None = None, retrieved_at: dt.datetime | None = None) -> DataFrame:
+    """The manifest of a Parquet dataset, reading only files that are new or changed since the last one.
+
+    ``folder`` keeps the digest sums of every file that was read. Sums of the files present now
+    add up to the digest of the dataset, which equals that of :func:`dataset_manifest`. A file
+    counts as unchanged while its path, size and time of change stay the same.
+    """
+    kept = f"{folder}/{dataset}_file_sums"
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(path)
+    stamp = [F.col(f"_metadata.{c}").alias(n) for c, n in (("file_path", "file"), ("file_modification_time", "modified"), ("file_size", "bytes"))]
+    present = listed.select("path", *stamp).cache()  # names and sizes; contents are not read
+    known, key = written_rows(spark, kept, FILE_SUMS), ["file", "modified", "bytes"]
+    changed = [r["path"] for r in present.join(known, key, "left_anti").select("path").collect()]  # the files that are read next
+    if changed:
+        plain = lambda name: name.split(":", 1)[-1].strip("/")
+        reader = spark.read if plain(changed[0]) == plain(path) else spark.read.option("basePath", path)  # for columns in folder names
+        rows = (reader.schema(schema) if schema else reader).parquet(*changed)
+        rows.groupBy(*stamp).agg(*_digest_sums(rows)).write.mode("append").parquet(kept)
+    sums = present.join(written_rows(spark, kept, FILE_SUMS).dropDuplicates(key), key)
+    total = sums.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), *[F.sum(f"_c{i}").cast("decimal(38,0)").alias(f"_c{i}") for i in range(_CHUNKS)])
+    return total.select(
+        F.lit(dataset).alias("dataset"), F.lit(path).alias("url"), "rows",
+        F.lit(retrieved_at or run_timestamp()).cast("timestamp").alias("retrieved_at"), _digest_of_sums(),
+    )
 
 
 def run_timestamp() -> dt.datetime:

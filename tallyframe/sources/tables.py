@@ -7,6 +7,7 @@ column is never inferred differently from one folder to another.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def written_rows(spark: SparkSession, path: str, schema: str, kind: str = "parquet") -> DataFrame:
+    """Rows under ``path`` in ``schema``; none if nothing has been written yet. Other failures are errors."""
+    try:
+        return spark.read.schema(schema).format(kind).load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def with_table_order(df: DataFrame) -> DataFrame:
     """Add ``_table_order``: a struct of (file path, row index) giving stored order.
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..sources.tables import written_rows
+
 ARRIVAL_ORDER = "_arrival"
 BATCH = "batch_id"
 
@@ -52,16 +53,6 @@ def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int)
     return written_rows(spark, path, f"{schema}, {BATCH} bigint").where(F.col(BATCH) < batch_id).drop(BATCH)
 
 
-def written_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows under ``path`` in ``schema``; none if no batch has written any. Other failures are errors."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def run_until_caught_up(stream_writer, checkpoint: str) -> None:
     """Process everything available now, then stop (resumable from ``checkpoint``)."""
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -1,8 +1,10 @@
 import os
+import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyframe.plans import reports
+from tallyframe.plans import publishing, reports
 from tallyframe.sources import provenance
 
 
@@ -74,3 +76,52 @@ def test_respondent_segments_are_published_with_their_fit(spark, data_root, tmp_
     assert len(written("wellbeing_regression")) == 7
     headline = spark.read.json(f"{tmp_path}/segment_metrics").first()
     assert headline["clustered_rows"] == len(out) and headline["top_segment"] == "resilient"
+
+
+def test_manifests_reread_only_changed_files(spark, base, tmp_path):
+    tables = ["annual_statements", "metric_tags"]
+    want = {r.dataset: (r.rows, r.sha256) for r in publishing.table_manifests(spark, base, tables).collect()}
+    data, out = tmp_path / "data", str(tmp_path / "out")
+    spark.read.parquet(f"{base}/annual_statements.parquet").repartition(3).write.parquet(str(data / "annual_statements.parquet"))
+    shutil.copy(f"{base}/metric_tags.parquet", data / "metric_tags.parquet")
+    manifest = lambda: {r.dataset: (r.rows, r.sha256) for r in publishing.table_manifests(spark, str(data), tables, out).collect()}
+    sums = lambda: spark.read.parquet(f"{out}/annual_statements_file_sums").count()
+    assert manifest() == want and sums() == 3
+    assert spark.read.json(f"{out}/annual_statements_manifest").first()["sha256"] == want["annual_statements"][1]
+    assert manifest() == want and sums() == 3
+    spark.read.parquet(f"{base}/annual_statements.parquet").limit(5).coalesce(1).write.mode("append").parquet(str(data / "annual_statements.parquet"))
+    changed = manifest()
+    assert changed["metric_tags"] == want["metric_tags"] and changed["annual_statements"][0] == want["annual_statements"][0] + 5
+    assert sums() == 4 and changed["annual_statements"] == publishing.table_manifests(spark, str(data), tables).first()[2::2]
+
+
+def test_validation_fails_on_changed_tables(spark, base, tmp_path):
+    tables = ["annual_statements", "metric_tags"]
+    publishing.table_manifests(spark, base, tables, str(tmp_path / "out"))
+    assert reports.validate_published(spark, base, str(tmp_path / "out"), tables).count() == 0
+    spark.read.parquet(f"{base}/annual_statements.parquet").withColumn("revenue", F.lit(float("nan"))).write.parquet(str(tmp_path / "annual_statements.parquet"))
+    shutil.copy(f"{base}/metric_tags.parquet", tmp_path / "metric_tags.parquet")
+    with pytest.raises(ValueError, match="annual_statements: (digest mismatch|non-finite value).*annual_statements: "):
+        reports.validate_published(spark, str(tmp_path), str(tmp_path / "out"), tables)
+
+
+def test_working_capital_needs_a_comparable_year(spark, base, tmp_path):
+    rows = spark.read.parquet(f"{base}/annual_statements.parquet")
+    rows.dropDuplicates(["company"]).write.parquet(str(tmp_path / "annual_statements.parquet"))
+    with pytest.raises(ValueError, match="comparable"):
+        reports.working_capital_report(spark, str(tmp_path))
+
+
+def test_spend_report_publishes_the_recall(spark, base, tmp_path):
+    queue = reports.spend_audit_report(spark, base, str(tmp_path)).collect()
+    headline = spark.read.json(f"{tmp_path}/spend_metrics").first()
+    assert len(queue) == headline["queue_rows"] == 250
+    assert headline["top_payee"] == min(queue, key=lambda r: r.queue_rank).payee_name
+    assert headline["injected_recall"] >= 0.5
+
+
+def test_combined_metrics_hold_all_analyses(spark, base):
+    rows = publishing.combined_headlines(spark, base).collect()
+    assert {r.analysis for r in rows} == {"working_capital", "complaint_risk", "behavioural_segments", "payment_risk", "spend_anomalies"}
+    assert len({(r.analysis, r.metric) for r in rows}) == len(rows)
+    assert all((r.number is None) != (r.text is None) for r in rows)

@@ -111,7 +111,7 @@ def _category_statistics(payments: DataFrame) -> DataFrame:
     stats = med.join(mad, ["_global", "_grp"])
     cat = stats.where(~F.col("_global")).select(F.col("_grp").alias("_cat"), "_med", "_mad")
     glob = stats.where(F.col("_global")).select(F.col("_med").alias("_gmed"), F.col("_mad").alias("_gmad"))
-    stats = cat.crossJoin(glob)
+    stats = cat.crossJoin(F.broadcast(glob))  # one row
     use_global = F.col("_mad") == 0
     centre = F.when(use_global, F.col("_gmed")).otherwise(F.col("_med"))
     scale = F.when(use_global, F.when(F.col("_gmad") == 0, F.lit(1.0)).otherwise(F.col("_gmad"))).otherwise(

@@ -1,10 +1,11 @@
 """Rule-based quality filter whose thresholds adapt to each language and source.
 
 Measures of every text are summarised in mergeable quantile sketches for each language and
-source. A measure fails where it lies far outside the middle of its group: beyond the
-median by several times the distance from median to quartile, with a least distance so that
-uniform groups do not reject ordinary texts. Groups too small for quantiles of their own
-use the merged sketches of their language, and small languages those of all texts.
+source. A measure fails where it lies far outside the middle of its own group: several
+deviations from the median, the deviation read off the group's quantiles. So a source with
+varied texts allows more than a uniform one, and no limit is fixed beforehand. Groups too
+small for quantiles of their own use the merged sketches of their language, and small
+languages those of all texts; so do groups in which a measure hardly ever varies.
 All work stays in Spark's own functions.
 """
 
@@ -21,16 +22,12 @@ WINDOW = 8
 LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 GROUP_DOCS = 200  # documents that a group needs for thresholds of its own
-REACH = 6.0  # distances from median to quartile that a measure may lie from the median
-
-# Measure, and the least distance from the median at which it can fail.
-MEASURES = {
-    "symbols_per_word": 0.3,
-    "marks_per_word": 1.0,
-    "capitals_per_char": 0.4,
-    "duplicate_line_share": 0.5,
-    "chars_per_word": 4.0,
-}
+REACH = 11.0  # deviations that a measure may lie from the median
+# Quantiles that show the deviation, with their distance from the median in a normal distribution. The
+# first one that differs from the median counts, as most texts have no symbols or repeated lines at all.
+LADDER = {0.75: 0.6745, 0.9: 1.2816, 0.95: 1.6449, 0.99: 2.3263}
+
+MEASURES = ["symbols_per_word", "marks_per_word", "capitals_per_char", "duplicate_line_share", "chars_per_word"]
 TWO_SIDED = {"chars_per_word"}
 
 
@@ -92,7 +89,8 @@ def text_measures(docs: DataFrame) -> DataFrame:
         "symbols_per_word": share("n_symbols", "n_words"),
         "marks_per_word": share("_marks", "n_words"),
         "capitals_per_char": share("_capitals", "word_chars"),
-        "duplicate_line_share": share("n_dup_lines", "_n_lines"),
+        # One repeated line is a large share of a short text, and no sign of a bad one.
+        "duplicate_line_share": F.try_divide(F.greatest(F.col("n_dup_lines") - 1, F.lit(0)).cast("double"), F.col("_n_lines")),
         "chars_per_word": share("word_chars", "n_words"),
     }
     hidden = ["text", "_words", "_windows", "_sorted", "_places", "_lines", "_marks", "_capitals", "_n_lines"]
@@ -100,7 +98,10 @@ def text_measures(docs: DataFrame) -> DataFrame:
 
 
 def adaptive_limits(measured: DataFrame) -> DataFrame:
-    """Lowest and highest accepted value of each measure for every ``lang`` and ``source``."""
+    """Median, lowest and highest accepted value of each measure for every ``lang`` and ``source``.
+
+    A limit is null where the measure varies in next to no text, or has no lower limit.
+    """
     sketches = measured.groupBy("lang", "source").agg(
         F.count("*").alias("docs"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
     )
@@ -109,17 +110,25 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     own, wide, all_docs = sketches.alias("own"), by_lang.alias("wide"), overall.alias("whole")
     joined = own.join(wide, F.col("own.lang").eqNullSafe(F.col("wide.lang"))).join(all_docs, F.lit(True))  # one row
 
+    levels = [(F.col(f"{name}.docs") >= least, name) for name, least in (("own", GROUP_DOCS), ("wide", GROUP_DOCS), ("whole", 0))]
+
+    def quantile(level: str, measure: str, q: float) -> Column:
+        sketch = F.col(f"{level}.{measure}")
+        return F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
+
     def limits(measure: str) -> list[Column]:
-        sketch = (
-            F.when(F.col("own.docs") >= GROUP_DOCS, F.col(f"own.{measure}"))
-            .when(F.col("wide.docs") >= GROUP_DOCS, F.col(f"wide.{measure}"))
-            .otherwise(F.col(f"whole.{measure}"))
-        )
-        quantile = lambda q: F.when(F.kll_sketch_get_n_double(sketch) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(q)))
-        middle, least = quantile(0.5), F.lit(MEASURES[measure])
-        highest = middle + F.greatest(least, REACH * (quantile(0.75) - middle))
-        lowest = middle - F.greatest(least, REACH * (middle - quantile(0.25))) if measure in TWO_SIDED else F.lit(None).cast("double")
-        return [lowest.alias(f"{measure}_low"), highest.alias(f"{measure}_high")]
+        middle = F.coalesce(*[F.when(enough, quantile(level, measure, 0.5)) for enough, level in levels])
+
+        def deviation(side: int) -> Column:
+            found = []
+            for enough, level in levels:
+                for q, distance in LADDER.items():
+                    apart = side * (quantile(level, measure, 0.5 + side * (q - 0.5)) - quantile(level, measure, 0.5))
+                    found.append(F.when(enough & (apart > 0), apart / distance))
+            return F.coalesce(*found)
+
+        lowest = middle - REACH * deviation(-1) if measure in TWO_SIDED else F.lit(None).cast("double")
+        return [middle.alias(f"{measure}_middle"), lowest.alias(f"{measure}_low"), (middle + REACH * deviation(1)).alias(f"{measure}_high")]
 
     return joined.select("own.lang", "own.source", *[c for m in MEASURES for c in limits(m)])
 
@@ -134,13 +143,15 @@ def filter_by_rules(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     measured = text_measures(docs.select("doc_id", "text", "lang", "source")).checkpoint()
-    d, t = measured.alias("d"), adaptive_limits(measured).alias("t")
-    same = F.col("d.lang").eqNullSafe(F.col("t.lang")) & F.col("d.source").eqNullSafe(F.col("t.source"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
+    d, t = measured.alias("d"), adaptive_limits(measured.where(~failed)).alias("t")
+    same = F.col("d.lang").eqNullSafe(F.col("t.lang")) & F.col("d.source").eqNullSafe(F.col("t.source"))
     outside = F.lit(False)
+    by_chance = 0.5 / F.sqrt("d.n_words")  # a share of so many words deviates by no more, where quantiles show nothing
     for m in MEASURES:
         value = F.col(f"d.{m}")
-        outside |= F.coalesce((value > F.col(f"t.{m}_high")) | (value < F.col(f"t.{m}_low")), value > F.col(f"t.{m}_high"), F.lit(False))
+        highest = F.coalesce(f"t.{m}_high", F.col(f"t.{m}_middle") + REACH * by_chance)
+        outside |= F.coalesce(value > highest, F.lit(False)) | F.coalesce(value < F.col(f"t.{m}_low"), F.lit(False))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return d.join(t, same, "left").select(
         "d.doc_id", *[f"d.{c}" for c in counts], failed.alias("base_failed"), (~failed & ~outside).alias("kept")

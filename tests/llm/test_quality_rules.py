@@ -3,7 +3,10 @@
 import random
 import re
 
-from tallyframe.llm.quality_rules import filter_by_rules
+import numpy as np
+from pyspark.sql import functions as F
+
+from tallyframe.llm.quality_rules import GROUP_DOCS, REACH, adaptive_limits, filter_by_rules, text_measures
 
 SPACE = "[\x20\x09-\x0d]+"
 
@@ -43,3 +46,30 @@ def test_counts_and_verdicts(spark):
 
 def test_empty_table(spark):
     assert filter_by_rules(spark.createDataFrame([], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_limits_follow_each_group(spark):
+    rng = np.random.default_rng(5)
+
+    def text(spread):  # words of varying length, with more or fewer marks
+        marks = min(30, int(abs(rng.normal()) * spread))
+        words = ["ab" * int(rng.integers(1, 4)) + "," * (i < marks) for i in range(60)]
+        return " ".join(words)
+
+    groups = {("en", "even"): (2, 400), ("en", "varied"): (9, 400), ("de", "small"): (9, GROUP_DOCS - 150)}
+    rows = [(text(spread), lang, source) for (lang, source), (spread, n) in groups.items() for _ in range(n)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    measured = text_measures(docs).cache()
+    got = {(r.lang, r.source): r for r in adaptive_limits(measured).collect()}
+    values = measured.select("lang", "source", "marks_per_word").toPandas()
+    for group, limits in got.items():
+        own = values if group[1] == "small" else values[values.source == group[1]]
+        middle, upper = own.marks_per_word.quantile([0.5, 0.75])
+        assert abs(limits.marks_per_word_high - (middle + REACH * (upper - middle) / 0.6745)) <= 0.15 * limits.marks_per_word_high
+        assert limits.symbols_per_word_high is None  # no text has a symbol
+    assert got["en", "varied"].marks_per_word_high > 2 * got["en", "even"].marks_per_word_high
+    # The same text fails where texts are even and stays where they vary.
+    odd = " ".join(["abab," if i < 30 else "abab" for i in range(60)])
+    both = docs.union(spark.createDataFrame([(9001, odd, "en", "even"), (9002, odd, "en", "varied")], docs.schema))
+    kept = {r.doc_id: r.kept for r in filter_by_rules(both).where(F.col("doc_id") > 9000).collect()}
+    assert kept == {9001: False, 9002: True}

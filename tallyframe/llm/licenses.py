@@ -1,11 +1,12 @@
 """Licence notices found through a positional index of their rarest words.
 
-Each template is the wording of a licence or its notice, with key phrases that must be
-there. The index lists, for the template's rarest words in the corpus, the places where
-they stand. A text's words are looked up in the index; hits whose distance to the template's
-start agrees support the same placement of the template, and a placement counts once its
-key phrase stands exactly where it should. Longer templates also need most of their rare
-words in place, so a changed word or two does not hide a notice.
+Each template is the wording of a licence notice, with a key phrase that must be there. The
+index lists, for the template's rarest words in the corpus, the places where they stand. A
+text's words are looked up in the index; each hit proposes a place where the template would
+begin. The proposals of a template's rare words are intersected: enough of them have to agree
+on the beginning, give or take a few words that were added or left out. Only then is the key
+phrase looked up between them. So words of a notice that stand elsewhere in a text count for
+nothing, and a notice is found although some of its words were changed.
 """
 
 from __future__ import annotations
@@ -43,26 +44,55 @@ TEMPLATES = (
     Template("cc-by-nc", "licensed under cc by nc", "cc by nc"),
     Template("cc-by-sa", "licensed under cc by sa", "cc by sa"),
     Template("cc-by-nd", "licensed under cc by nd", "cc by nd"),
-    Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    Template(
+        "mpl-2.0",
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed "
+        "with this file you can obtain one at",
+        "mozilla public license",
+    ),
     Template(
         "mit",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
+        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+        "the software to deal in the software without restriction including without limitation the rights to use copy modify merge "
+        "publish distribute sublicense and or sell copies of the software",
         "permission is hereby granted free of charge",
     ),
     Template(
         "bsd",
-        "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+        "conditions are met redistributions of source code must retain the above copyright notice this list of conditions and the "
+        "following disclaimer",
         "redistribution and use in source and binary forms",
     ),
+    Template(
+        "apache-2.0",
+        "you may not use this file except in compliance with the license you may obtain a copy of the license at unless required by "
+        "applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without "
+        "warranties or conditions of any kind either express or implied",
+        "except in compliance with the license",
+    ),
+    Template(
+        "gpl",
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
+        "published by the free software foundation",
+        "gnu general public license as published by",
+    ),
     Template(
         "isc",
-        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided "
+        "that the above copyright notice and this permission notice appear in all copies",
         "for any purpose with or without fee",
     ),
-    Template("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    Template(
+        "unlicense",
+        "this is free and unencumbered software released into the public domain anyone is free to copy modify publish use compile sell "
+        "or distribute this software",
+        "free and unencumbered software",
+    ),
 )
-RARE_WORDS = 4  # words of each template in the index
-LEAST_SHARE = 0.6  # of a longer template's words that must stand in place
+RARE_WORDS = 8  # words of each template in the index
+LEAST_AGREEING = 0.6  # share of a template's indexed words that must agree on its beginning
+DRIFT = 0.1  # share of a template's length by which agreeing words may be moved
 
 # ASCII other than letters and digits separates words; capitals are lowered.
 _TABLE = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
@@ -75,39 +105,54 @@ def text_words(text: str | None) -> list[bytes]:
 class LicenseIndex:
     """Places of rare template words; ``documents`` counts the corpus and ``frequency`` the texts with each word."""
 
-    def __init__(self, documents: int, frequency: dict[bytes, int], templates: Sequence[Template] = TEMPLATES):
+    def __init__(self, documents: int, frequency: dict[bytes, int], templates: Sequence[Template] = TEMPLATES, least: float = LEAST_AGREEING):
         idf = lambda w: math.log((documents + 1) / (frequency.get(w, 0) + 1)) + 1
-        self.templates = []
+        self.templates, self.least = [], least
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, template in enumerate(templates):
             own, key = template.text.encode().split(), template.key.encode().split()
             at = next(i for i in range(len(own)) if own[i : i + len(key)] == key)
-            total = sum(map(idf, own))
-            self.templates.append((template, own, key, at, [idf(w) / total for w in own]))
-            # The rarest key word finds every exact key phrase; the others support the placement.
-            rare = sorted(range(at, at + len(key)), key=lambda i: (-idf(own[i]), i))[:1]
-            rare += sorted((i for i in range(len(own)) if i not in rare), key=lambda i: (-idf(own[i]), i))[: RARE_WORDS - 1]
+            # Short notices are indexed whole; of longer ones the rarest words within and outside the key phrase.
+            rare = sorted(range(len(own)), key=lambda i: (-idf(own[i]), i))
+            if len(own) > RARE_WORDS:
+                inside = [i for i in rare if at <= i < at + len(key)][: RARE_WORDS // 2]
+                rare = inside + [i for i in rare if not at <= i < at + len(key)][: RARE_WORDS - len(inside)]
+            weights = {i: idf(own[i]) for i in rare}
+            total = sum(weights.values())
+            self.templates.append((template, key, at, {i: w / total for i, w in weights.items()}, 0 if len(own) <= RARE_WORDS else math.ceil(DRIFT * len(own))))
             for i in rare:
                 self.postings[own[i]].append((number, i))
-            self.templates[-1] += (rare[0],)
 
     def find(self, words: list[bytes]) -> list[tuple[int, int, float]]:
-        """Template, start of its key phrase and share of its weight in place, for every placement."""
+        """Template, start of its key phrase and share of its indexed weight in place, for every notice."""
         if self.postings.keys().isdisjoint(words):
             return []
-        support: dict[tuple[int, int], set[int]] = defaultdict(set)
+        proposed: dict[int, list[tuple[int, int]]] = defaultdict(list)
         for place, word in enumerate(words):
             for number, i in self.postings.get(word, ()):
-                support[number, place - i].add(i)
+                proposed[number].append((place - i, i))
         found = []
-        for (number, start), held in support.items():
-            _, own, key, at, weights, anchor = self.templates[number]
-            begin = start + at
-            if anchor not in held or begin < 0 or words[begin : begin + len(key)] != key:
-                continue
-            share = sum(w for k, w in enumerate(weights) if 0 <= start + k < len(words) and words[start + k] == own[k])
-            if share >= LEAST_SHARE:
-                found.append((number, begin, share))
+        for number, starts in proposed.items():
+            template, key, at, weights, drift = self.templates[number]
+            least = 1.0 if template.base else self.least
+            starts.sort()
+            low, free = 0, -1  # the first proposal near enough, and the first place after the last key phrase
+            held: Counter = Counter()
+            share = 0.0
+            for start, i in starts:
+                share += weights[i] * (not held[i])
+                held[i] += 1
+                while starts[low][0] < start - drift:
+                    gone = starts[low][1]
+                    held[gone] -= 1
+                    share -= weights[gone] * (not held[gone])
+                    low += 1
+                if share < least - 1e-9:
+                    continue
+                for begin in range(max(0, starts[low][0] + at - drift, free), start + at + drift + 1):
+                    if words[begin : begin + len(key)] == key:
+                        found.append((number, begin, min(1.0, share)))
+                        free = begin + 1
         return found
 
 
@@ -134,7 +179,7 @@ def scan_licenses(docs: DataFrame, index: LicenseIndex) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of base phrases), ``first_word`` and
     ``last_word`` (the smallest and largest start of one, else null), ``base_labels`` and
     ``labels`` (distinct, sorted and joined by commas; empty if there are none) and ``score``
-    (best share of a template's weight in place). A null text has no words.
+    (largest share of a template's indexed weight that agrees). A null text has no words.
     """
     fields = [
         ("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()),

@@ -3,7 +3,7 @@
 import random
 import re
 
-from tallyframe.llm.licenses import LicenseIndex, scan_licenses, word_frequencies
+from tallyframe.llm.licenses import TEMPLATES, LicenseIndex, scan_licenses, word_frequencies
 
 BASE = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
@@ -37,6 +37,17 @@ def test_notices():
     assert found("permission is granted to any person obtaining a copy of this") == set()
 
 
+def test_rare_words_must_agree_on_a_position():
+    notice = next(t.text for t in TEMPLATES if t.label == "bsd").split()
+    labels = lambda index, words: {index.templates[n][0].label for n, _, _ in index.find([w.encode() for w in words])}
+    index, loose = LicenseIndex(1000, {}), LicenseIndex(1000, {}, least=0.0)
+    moved = notice[:9] + ["here"] + notice[9:20] + notice[21:]  # a word more and one less
+    assert labels(index, notice) == labels(index, ["x"] * 50 + moved) == {"bsd"}
+    # The key phrase alone, with the other words in any order, is no notice; without the intersection it would be one.
+    shuffled = notice[:8] + random.Random(1).sample(notice[8:], len(notice) - 8)
+    assert labels(index, shuffled) == set() and labels(loose, shuffled) == {"bsd"}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert word_frequencies(docs) == (0, {}) and scan_licenses(docs, LicenseIndex(0, {})).count() == 0

@@ -69,7 +69,7 @@ def test_limits_follow_each_group(spark):
         assert limits.symbols_per_word_high is None  # no text has a symbol
     assert got["en", "varied"].marks_per_word_high > 2 * got["en", "even"].marks_per_word_high
     # The same text fails where texts are even and stays where they vary.
-    odd = " ".join(["abab," if i < 30 else "abab" for i in range(60)])
+    odd = " ".join("ab" * int(rng.integers(1, 4)) + "," * (i < 30) for i in range(60))
     both = docs.union(spark.createDataFrame([(9001, odd, "en", "even"), (9002, odd, "en", "varied")], docs.schema))
     kept = {r.doc_id: r.kept for r in filter_by_rules(both).where(F.col("doc_id") > 9000).collect()}
     assert kept == {9001: False, 9002: True}

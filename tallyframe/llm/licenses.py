@@ -91,7 +91,7 @@ TEMPLATES = (
     ),
 )
 RARE_WORDS = 8  # words of each template in the index
-LEAST_AGREEING = 0.6  # share of a template's indexed words that must agree on its beginning
+LEAST_AGREEING = 0.7  # share of a template's indexed words that must agree on its beginning
 DRIFT = 0.1  # share of a template's length by which agreeing words may be moved
 
 # ASCII other than letters and digits separates words; capitals are lowered.

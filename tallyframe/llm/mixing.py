@@ -6,14 +6,15 @@ of its sources. A pattern can be repeated a few times; every further repetition
 than the one before, so no text is repeated while another could fill the quota. Then whole
 documents are drawn in a seeded order until each pattern has given its words.
 
-Only sums for each pattern and source reach the driver. Their number depends on the set of
-sources, not on the number of documents, and is checked.
+Sums for patterns and sources stay in tables, however many sources there are. A source that
+shares no document with another needs no flow. The others fall into groups that are connected
+by shared documents, and one task routes the words of each group.
 """
 
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -22,40 +23,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 from pyspark.sql.window import Window
 
+from ..functions.ranking import ordered_totals
+from ..functions.sizing import broadcast_if_small
 from ..session import ensure_checkpoint_dir
 from ..sources.tables import read_table
+from .components import connected_components
 from .word_columns import word_count
 
 MOST_REPEATS = 3
-MOST_PATTERNS = 200_000
 DOCS_PER_SLOT = 1_000  # documents that the last, partly taken slot of a pattern holds on average
 CYCLE = (5, 2, 1)
 START = object()  # marks where a path of the flow begins; None is a source
 
 
-def source_key(name: str | None) -> tuple[bool, str]:
-    """Order of sources: by code point, null last."""
-    return name is None, name or ""
+def source_targets(sets: DataFrame, weights: Sequence[float] = CYCLE, share: float = 1.0, most: int = MOST_REPEATS) -> DataFrame:
+    """Number, size and target of each source of ``sets`` (``members``, ``words``).
 
-
-def cycling_weights(sources: Sequence[str | None]) -> dict[str | None, float]:
-    """Weights 5, 2, 1 and again, in the order of sources."""
-    return {s: float(CYCLE[i % len(CYCLE)]) for i, s in enumerate(sorted(sources, key=source_key))}
-
-
-def capped_targets(sizes: dict, weights: dict, total: float, most: int = MOST_REPEATS) -> dict:
-    """Share ``total`` by weight; what exceeds ``most`` times a source's size goes to the others by weight."""
-    targets, open_sources = {}, set(sizes)
-    while open_sources:
-        weight = sum(weights[s] for s in open_sources)
-        left = total - sum(targets.values())
-        share = {s: left * weights[s] / weight if weight else 0.0 for s in open_sources}
-        full = {s for s in open_sources if share[s] > most * sizes[s]}
-        if not full:
-            return targets | share
-        targets |= {s: float(most * sizes[s]) for s in full}
-        open_sources -= full
-    return targets
+    ``weights`` repeat in the order of sources, by code point with null last, which share
+    ``share`` of all words. What exceeds ``most`` times a source's size goes to the others by
+    weight. Sources are sorted by the level at which they are full; the highest level that
+    running sums allow is the common one.
+    """
+    total = sets.agg(F.coalesce(F.sum("words") * F.lit(float(share)), F.lit(0.0)).alias("_total"))
+    sizes = sets.select(F.explode("members").alias("source"), "words").groupBy("source").agg(F.sum("words").alias("source_size"))
+    numbered = ordered_totals(sizes, [F.col("source").asc_nulls_last()], row_number="number")
+    weight = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), (F.pmod(F.col("number") - 1, F.lit(len(weights))) + 1).cast("int"))
+    rows = numbered.withColumns({"_weight": weight, "_full": (most * F.col("source_size")).cast("double")})
+    running = {"_full_to": F.col("_full"), "_weight_to": F.col("_weight")}
+    rows = ordered_totals(rows, [F.col("_full") / F.col("_weight"), F.col("number")], row_number=None, running=running)
+    every = rows.agg(F.sum("_weight").alias("_weights")).crossJoin(total)  # one row
+    left = F.col("_total") - F.col("_full_to") + F.col("_full")
+    level = rows.crossJoin(F.broadcast(every)).agg(F.max(left / (F.col("_weights") - F.col("_weight_to") + F.col("_weight"))).alias("_level"))
+    return rows.crossJoin(F.broadcast(level)).select("source", "number", "source_size", F.least("_full", F.col("_level") * F.col("_weight")).alias("target"))
 
 
 def route_words(capacity: Sequence[int], members: Sequence[Sequence], quota: dict, most: int = MOST_REPEATS) -> list[dict]:
@@ -74,7 +73,12 @@ def route_words(capacity: Sequence[int], members: Sequence[Sequence], quota: dic
     need, spare = dict(quota), [0] * len(capacity)
     for _ in range(most):
         spare = [a + b for a, b in zip(spare, capacity, strict=True)]
-        while True:
+        for p, own in enumerate(flow):  # the shortest paths, all at once
+            for s in own:
+                amount = min(spare[p], need.get(s, 0))
+                if amount > 0:
+                    own[s], spare[p], need[s] = own[s] + amount, spare[p] - amount, need[s] - amount
+        while any(n > 0 for n in need.values()):
             came: dict = {p: START for p in range(len(spare)) if spare[p] > 0}
             reached: dict = {}
             queue, end = deque(came), START
@@ -108,13 +112,45 @@ def route_words(capacity: Sequence[int], members: Sequence[Sequence], quota: dic
     return flow
 
 
+def routed_words(sets: DataFrame, sources: DataFrame, most: int = MOST_REPEATS) -> DataFrame:
+    """``_pattern`` and ``routed``, the words that each set of sources gives to all of its sources."""
+    quota = F.round("target").cast("bigint").alias("quota")
+    named = sources.select(F.col("source").alias("_name"), "number", quota)
+    links = sets.select("_pattern", "words", F.explode("members").alias("source"), (F.size("members") > 1).alias("shared"))
+    links = links.join(named, F.col("source").eqNullSafe(F.col("_name"))).select("_pattern", "words", "number", "quota", "shared").checkpoint()
+    shared = links.where("shared")
+    alone = F.least("quota", most * F.col("words")).alias("routed")
+    if shared.isEmpty():
+        return links.select("_pattern", alone)
+    firsts = shared.groupBy("_pattern").agg(F.min("number").alias("a"))
+    groups = connected_components(shared.join(firsts, "_pattern").select("a", F.col("number").alias("b")))
+    grouped = links.join(groups, F.col("number") == F.col("node"), "left")
+
+    def route(table: pa.Table) -> pa.Table:
+        rows = sorted(table.select(["_pattern", "number", "words", "quota"]).to_pylist(), key=lambda r: (r["_pattern"], r["number"]))
+        words = {r["_pattern"]: r["words"] for r in rows}
+        members: dict[str, list[int]] = {}
+        for r in rows:
+            members.setdefault(r["_pattern"], []).append(r["number"])
+        flow = route_words(list(words.values()), list(members.values()), {r["number"]: r["quota"] for r in rows}, most)
+        return pa.table({"_pattern": list(words), "routed": pa.array([sum(f.values()) for f in flow], pa.int64())})
+
+    together = grouped.where("component is not null").groupBy("component").applyInArrow(route, "_pattern string, routed bigint")
+    return grouped.where("component is null").select("_pattern", alone).union(together)
+
+
 @dataclass
 class Mix:
-    """``documents`` has every input row with ``copies`` and ``taken``; ``sources`` maps each
-    source to its size and target in words."""
+    """``documents`` has every input row with ``copies`` and ``taken``; ``source_table`` has the
+    ``source_size`` and ``target`` of each ``source`` in words."""
 
     documents: DataFrame
-    sources: dict
+    source_table: DataFrame
+
+    @property
+    def sources(self) -> dict:
+        """Size and target of each source, for a handful of sources."""
+        return {r["source"]: (r["source_size"], r["target"]) for r in self.source_table.collect()}
 
 
 def _fill_gap(rows: pa.Table) -> pa.Table:
@@ -137,7 +173,7 @@ def mix_sources(
     docs: DataFrame,
     members: str,
     size: str,
-    weights: Callable[[Sequence], dict] = cycling_weights,
+    weights: Sequence[float] = CYCLE,
     share: float = 1.0,
     most: int = MOST_REPEATS,
     seed: int = 17,
@@ -145,40 +181,34 @@ def mix_sources(
     """Choose documents of ``docs`` so each source nears its target.
 
     ``members`` names an array column with the sources of a row, ``size`` a count of words and
-    ``doc_id`` identifies a row; other columns pass through unless they start with ``_``.
-    ``weights`` gives the weights of a list of sources, which share ``share`` of all words;
-    no target exceeds ``most`` times its source. Rows without sources or words have no copies.
+    ``doc_id`` identifies a row; other columns pass through unless they start with ``_``, and
+    those named copies or taken come back as input_copies and input_taken. For ``weights``,
+    ``share`` and ``most`` see :func:`source_targets`. Rows without sources or words have no copies.
     Equal rows are drawn one by one. The same rows and seed give the same mix.
     """
-    spark = docs.sparkSession
-    draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
+    ensure_checkpoint_dir(docs.sparkSession)
+    for name in ("copies", "taken"):
+        members, size = (f"input_{name}" if x == name else x for x in (members, size))
+        docs = docs.withColumnRenamed(name, f"input_{name}")
+    # Rows without an id are told apart by their other columns, so they don't share one draw.
+    key = F.coalesce("doc_id", F.xxhash64(*docs.columns))
+    draw = F.pmod(F.xxhash64(F.lit(seed), key), F.lit(1 << 40)) / F.lit(float(1 << 40))
     rows = docs.withColumns({"_pattern": F.to_json(F.array_sort(F.array_distinct(members))), "_size": F.coalesce(size, F.lit(0)).cast("bigint"), "_draw": draw})
-    sums = rows.where(F.size(members) > 0).groupBy("_pattern").agg(
-        F.sum("_size").alias("words"), F.count("*").alias("docs"), F.first(F.array_distinct(members)).alias("members")
+    # One row for each set of sources. They stay on the executors, as does every table of sources.
+    sets = rows.where(F.size(members) > 0).groupBy("_pattern").agg(
+        F.sum("_size").alias("words"), F.count("*").alias("docs"), F.first(F.array_sort(F.array_distinct(members))).alias("members")
+    ).checkpoint()
+    sources = source_targets(sets, weights, share, most).checkpoint()
+    plan = routed_words(sets, sources, most).join(sets, "_pattern").where("words > 0").select(
+        "_pattern", F.expr("routed div words").alias("_whole"), F.expr("routed % words").alias("_rest"), F.ceil(F.col("docs") / DOCS_PER_SLOT).alias("_slots")
     )
-    patterns = sums.limit(MOST_PATTERNS + 1).collect()
-    if len(patterns) > MOST_PATTERNS:
-        raise ValueError(f"more than {MOST_PATTERNS} membership patterns; join rare sources before mixing")
-    patterns.sort(key=lambda r: r["_pattern"])
-    sizes: dict = {}
-    for row in patterns:
-        for s in row["members"]:
-            sizes[s] = sizes.get(s, 0) + row["words"]
-    targets = capped_targets(sizes, weights(list(sizes)), share * sum(r["words"] for r in patterns), most)
-    quota = {s: round(t) for s, t in targets.items()}
-    flow = route_words([r["words"] for r in patterns], [r["members"] for r in patterns], quota, most)
-
-    plan = []
-    for row, routed in zip(patterns, flow, strict=True):
-        whole, rest = divmod(sum(routed.values()), row["words"]) if row["words"] else (0, 0)
-        plan.append((row["_pattern"], whole, rest, -(-row["docs"] // DOCS_PER_SLOT)))
-    plan = F.broadcast(spark.createDataFrame(plan, "_pattern string, _whole bigint, _rest bigint, _slots bigint"))  # MOST_PATTERNS rows at most
+    plan = broadcast_if_small(plan.checkpoint())
 
     # Slots cut the seeded order of a pattern into short runs; all but one are taken whole or not at all.
     slotted = rows.join(plan, "_pattern", "left").withColumn("_slot", F.floor(F.col("_draw") * F.col("_slots")))
     before = F.sum("_words").over(Window.partitionBy("_pattern").orderBy("_slot")) - F.col("_words")
     slots = slotted.where("_rest > 0").groupBy("_pattern", "_slot", "_rest").agg(F.sum("_size").alias("_words")).withColumn("_before", before)
-    last = F.broadcast(
+    last = broadcast_if_small(
         slots.where("_before < _rest and _before + _words >= _rest").groupBy("_pattern").agg(F.min(F.struct(F.col("_slot").alias("_last"), (F.col("_rest") - F.col("_before")).alias("_gap"))).alias("e")).select("_pattern", "e.*")
     )  # one row for each pattern
     marked = slotted.join(last, "_pattern", "left")
@@ -191,7 +221,7 @@ def mix_sources(
     chosen = sure.select(*columns).unionByName(drawn.select(*columns)).withColumn("copies", copies.cast("int"))
     return Mix(
         chosen.withColumn("taken", F.col("copies") * F.col("_size")).select(*docs.columns, "copies", "taken"),
-        {s: (sizes[s], float(targets[s])) for s in sizes},
+        sources.drop("number"),
     )
 
 
@@ -201,7 +231,6 @@ def mixed_documents(spark: SparkSession, base: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     docs = docs.checkpoint()
     mix = mix_sources(docs.withColumn("members", F.array("source")), "members", "size")
-    rows = [(s, size, target) for s, (size, target) in mix.sources.items()]
-    sources = spark.createDataFrame(rows, "name string, source_size bigint, target double")
-    joined = mix.documents.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name")), "left")  # one row for each source
+    sources = mix.source_table.withColumnRenamed("source", "name")
+    joined = mix.documents.join(broadcast_if_small(sources), F.col("source").eqNullSafe(F.col("name")), "left")
     return joined.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

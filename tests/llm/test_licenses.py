@@ -43,8 +43,8 @@ def test_rare_words_must_agree_on_a_position():
     index, loose = LicenseIndex(1000, {}), LicenseIndex(1000, {}, least=0.0)
     moved = notice[:9] + ["here"] + notice[9:20] + notice[21:]  # a word more and one less
     assert labels(index, notice) == labels(index, ["x"] * 50 + moved) == {"bsd"}
-    # The key phrase alone, with the other words in any order, is no notice; without the intersection it would be one.
-    shuffled = notice[:8] + random.Random(1).sample(notice[8:], len(notice) - 8)
+    # The key phrase alone, with the other words in reverse, is no notice; without the intersection it would be one.
+    shuffled = notice[:8] + notice[:7:-1]
     assert labels(index, shuffled) == set() and labels(loose, shuffled) == {"bsd"}
 
 

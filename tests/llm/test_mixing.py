@@ -5,16 +5,37 @@ from collections import defaultdict
 
 import pytest
 
-from tallyframe.llm.mixing import capped_targets, cycling_weights, mix_sources, route_words
+from tallyframe.llm.mixing import mix_sources, route_words, source_targets
 
 
-def test_targets_reshare_what_exceeds_the_cap():
+def cycling_weights(sources):
+    return {s: (5, 2, 1)[i % 3] for i, s in enumerate(sorted(sources, key=lambda s: (s is None, s or "")))}
+
+
+def capped_targets(sizes, weights, total, most=3):
+    """Share by weight, cap, and share the excess again until none is left."""
+    targets, left = {}, set(sizes)
+    while left:
+        share = {s: (total - sum(targets.values())) * weights[s] / sum(weights[x] for x in left) for s in left}
+        full = {s for s in left if share[s] > most * sizes[s]}
+        if not full:
+            return targets | share
+        targets |= {s: float(most * sizes[s]) for s in full}
+        left -= full
+    return targets
+
+
+def test_targets_reshare_what_exceeds_the_cap(spark):
     sizes = {"a": 100, "b": 700, "c": 10, None: 0}
     weights = cycling_weights(list(sizes))
     assert weights == {"a": 5, "b": 2, "c": 1, None: 5}
-    targets = capped_targets(sizes, weights, 810)
-    assert targets == pytest.approx({"a": 300, "b": 480, "c": 30, None: 0})
-    assert capped_targets({}, {}, 0) == {}
+    assert capped_targets(sizes, weights, 810) == pytest.approx({"a": 300, "b": 480, "c": 30, None: 0})
+    rng = random.Random(9)
+    for case in (sizes, {}, {"x": 5}, {f"s{i}": rng.choice([0, 1, 9, 100, 5000]) for i in range(60)}):
+        rows = spark.createDataFrame([([s], n) for s, n in case.items()], "members array<string>, words long")
+        for share in (1.0, 2.5):
+            got = {r.source: r.target for r in source_targets(rows, share=share).collect()}
+            assert got == pytest.approx(capped_targets(case, cycling_weights(case), share * sum(case.values())))
 
 
 def test_flow_repeats_only_when_needed():
@@ -63,3 +84,26 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, ["a"]), (2, 5, None), (None, 4, ["a", "b"]), (3, 4, []), (3, 4, ["b", "b"]), (3, 4, ["b", "b"])], schema)
     got = mix_sources(docs, "members", "n").documents.collect()
     assert len(got) == 6 and sum(r.taken for r in got if r.n and r.members) in range(8, 17)
+
+
+def test_very_many_sources(spark):
+    rows = spark.range(200_001).selectExpr("id as doc_id", "array(cast(id as string)) as members", "id % 7 as n", "'kept' as copies")
+    mix = mix_sources(rows, "members", "n")
+    total = mix.documents.selectExpr("sum(taken)", "max(taken - 3 * n)", "min(input_copies)", "count(*)").first()
+    target = mix.source_table.selectExpr("sum(target)").first()[0]
+    assert abs(total[0] - target) < 0.2 * target and tuple(total)[1:] == (0, "kept", 200_001)
+
+
+def test_overlapping_sources_take_what_the_flow_allows(spark):
+    rng = random.Random(3)
+    rows = [(i, rng.choice([["a"], ["a", "b"], ["b", "c"], ["d"], ["e", "f"], ["f"]]), rng.randint(1, 9)) for i in range(2000)]
+    mix = mix_sources(spark.createDataFrame(rows, "doc_id long, members array<string>, n long"), "members", "n")
+    words = defaultdict(int)
+    for _, members, n in rows:
+        words[tuple(members)] += n
+    flow = route_words(list(words.values()), list(words), {s: round(t) for s, (_, t) in mix.sources.items()})
+    taken = defaultdict(int)
+    for r in mix.documents.collect():
+        taken[tuple(r.members)] += r.taken
+    for members, own in zip(words, flow, strict=True):
+        assert abs(taken[members] - sum(own.values())) <= 9

@@ -15,8 +15,9 @@ similarity of at least ``similarity``. The work runs in four steps:
    Groups with too many shingles for one task are dealt into blocks of several sorted
    orders instead, which overlap, so their links meet again in step 4.
 4. Connected components over the confirmed links. In groups that were dealt into blocks,
-   every document outside the largest component is then compared with the whole group,
-   block by block, so no link depends on two documents having met in a sorted order.
+   documents of different components are then compared if they share one of their rarest
+   shingles. Linked sets always do, so no link depends on two documents having met in a
+   sorted order, while texts that only share a template don't meet.
 
 A pair exactly at the limit is missed about once in 7,000 at 0.85 and once in 10,000 at 0.8:
 it shares no region in any order, or its signatures agree too little. Lower limits get more
@@ -45,6 +46,7 @@ ORDERS = 12  # sorted orders of the forest at a limit of 0.85 or more
 LEAST_PREFIX = 3
 REGION_DOCS = 1024
 GROUP_SHINGLES = 2_000_000  # most shingles that one confirming task holds together
+BUCKETS = 1 << 20  # of shingles whose documents are counted together
 SLACK = 0.13  # four standard errors of a similarity of 0.85 estimated from 128 places
 
 _rng = np.random.default_rng(7)
@@ -249,17 +251,76 @@ def _deal_blocks(most: int):
     return deal
 
 
-def _unmet_cells(members: DataFrame, found: DataFrame, similarity: float, most: int) -> DataFrame:
+def _count_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents hold a shingle of each bucket."""
+    counts = np.zeros(BUCKETS, np.int64)
+    for batch in batches:
+        for part in text_slices(batch, "text"):
+            hashes, borders = _shingles(part.column("text"))
+            for a, b in zip(borders[:-1], borders[1:], strict=True):
+                counts[np.unique(hashes[a:b]) % np.uint64(BUCKETS)] += 1
+    seen = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["bucket", "n"])
+
+
+def _rarest_shingles(counts: np.ndarray, similarity: float):
+    """The rarest shingles of each document, so many that two linked sets have one in common.
+
+    A set can miss at most the share 1 - ``similarity`` of its shingles in a linked one. So if
+    both are sorted by the same order, their first shingles up to one more than that share meet.
+    """
+    percent = round(similarity * 100)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                hashes, borders = _shingles(part.column("text"))
+                chosen = []
+                for a, b in zip(borders[:-1], borders[1:], strict=True):
+                    own = np.unique(hashes[a:b])
+                    order = np.lexsort((own, counts[own % np.uint64(BUCKETS)]))
+                    chosen.append(own[order[: len(own) + percent * len(own) // -100 + 1]].view(np.int64))
+                rows = np.repeat(np.arange(part.num_rows), [len(x) for x in chosen])
+                rest = part.drop_columns(["text"]).take(pa.array(rows))
+                yield rest.append_column("shingle", pa.array(np.concatenate(chosen)))
+
+    return rarest
+
+
+def _unmet_cells(members: DataFrame, texts: DataFrame, found: DataFrame, similarity: float, most: int) -> DataFrame:
+    """Cells in which documents of a group meet that share a rare shingle but no component yet.
+
+    Shingles are ordered by how many documents hold one of their bucket; ``BUCKETS`` counts
+    reach the driver. Cells with the same documents are one, and cells too large for a task are
+    dealt into blocks.
+    """
+    docs = members.join(found.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left").select(
+        "component", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part")
+    )
+    whole = texts.join(docs, "doc_id").select("component", "doc_id", "n_shingles", "part", "text")
+    counts = np.zeros(BUCKETS, np.int64)
+    for row in whole.mapInArrow(_count_buckets, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        counts[row["bucket"]] = row["n"]
+    schema = "component bigint, doc_id bigint, n_shingles bigint, part bigint, shingle bigint"
+    rare = whole.mapInArrow(_rarest_shingles(counts, similarity), schema).checkpoint()
+    cells = rare.groupBy("component", "shingle").agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who"), F.sum("n_shingles").alias("weight"),
+        F.min("part").alias("least"), F.max("part").alias("greatest"),
+    )
+    cells = cells.where("least <> greatest").groupBy("component", "n", "who").agg(F.min("shingle").alias("shingle"), F.first("weight").alias("weight"))
+    met = rare.join(cells.select("component", "shingle", "weight"), ["component", "shingle"]).withColumn("component", F.concat_ws("-", "component", "shingle"))
+    small = met.where(F.col("weight") <= most).select("doc_id", F.col("component").alias("cell"))
+    return small.union(_block_cells(met.where(F.col("weight") > most).drop("shingle", "weight"), similarity, most))
+
+
+def _block_cells(docs: DataFrame, similarity: float, most: int) -> DataFrame:
     """Cells in which each document outside its group's largest component meets the whole group.
 
     Linked sets have sizes within a factor of ``similarity``, so only neighbouring size
     classes meet. Each class is hashed into blocks of about half of ``most`` shingles, and a
     cell joins one block of outside documents with one block of the group.
     """
-    size_class = F.floor(F.log("n_shingles") / (0.01 - math.log(similarity))).cast("int")
-    docs = members.join(found.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left").select(
-        "component", "doc_id", "n_shingles", F.coalesce("part", "doc_id").alias("part"), size_class.alias("size_class")
-    )
+    docs = docs.withColumn("size_class", F.floor(F.log("n_shingles") / (0.01 - math.log(similarity))).cast("int"))
     weights = docs.groupBy("component", "part").agg(F.sum("n_shingles").alias("weight"))
     largest = weights.groupBy("component").agg(F.max_by("part", F.struct("weight", "part")).alias("largest"))
     outside = docs.join(largest, "component").where("part <> largest")
@@ -365,7 +426,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.85, group_shingles: i
 
     found = connected_components(confirmed(small.unionByName(dealt)))
     if not large.isEmpty():
-        unmet = confirmed(_unmet_cells(large, found, similarity, group_shingles))
+        unmet = confirmed(_unmet_cells(large, narrow, found, similarity, group_shingles))
         found = connected_components(unmet.union(found.select("component", "node")))
 
     by_set = distinct.select("set_key", F.col("doc_id").alias("node")).join(found, "node", "left")

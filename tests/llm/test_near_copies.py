@@ -3,7 +3,7 @@
 import random
 
 from corpus_pipeline import drop_near_duplicates
-from tallyframe.llm.near_copies import near_duplicates
+from tallyframe.llm.near_copies import _unmet_cells, near_duplicates
 
 
 def shingle_set(text):
@@ -90,3 +90,26 @@ def test_pipeline_drops_near_copies_from_four_fifths(spark):
     rows = [(1, " ".join(words)), (2, " ".join([*words[:-1], "new"])), (3, " ".join([*words[:-2], "other", "end"]))]
     kept = drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
     assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
+def test_unlinked_texts_of_one_template_hardly_meet(spark):
+    rng = random.Random(8)
+    template = [f"t{k}" for k in range(300)]
+
+    def rows_compared(n):
+        rows = []
+        for i in range(n):  # a third of the shingles differ, so no two texts are linked
+            words = list(template)
+            for k in range(0, 300, 15):
+                words[k] = f"own{i}-{rng.random()}"
+            rows.append((i, " ".join(words)))
+        rows += [(n + i, rows[i][1].replace("t299", "changed")) for i in range(10)]  # and a few that are
+        texts = spark.createDataFrame(rows, "doc_id long, text string")
+        members = texts.selectExpr("doc_id", "0L as component", "296L as n_shingles")
+        cells = _unmet_cells(members, texts, spark.createDataFrame([], "node long, component long"), 0.85, 3_000)
+        return {(r.doc_id, r.cell) for r in cells.collect()}
+
+    few, many = rows_compared(200), rows_compared(400)
+    assert len(many) < 3 * len(few) < 600
+    for i in range(10):
+        assert {c for d, c in few if d == i} & {c for d, c in few if d == 200 + i}

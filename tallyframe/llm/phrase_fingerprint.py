@@ -10,17 +10,20 @@ without spaces between words has phrases too.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from ..sources.tables import read_table
 from .textarrays import mix64, span_hashes, text_slices, utf8_buffer, words
 
 KEPT = 128
 LONG_WORD = 24
+NO_ID = -(1 << 63)  # stands for a null id while documents are in order
 _MASK = (1 << 61) - 1
 
 
@@ -90,3 +93,68 @@ def phrase_fingerprint(text: Column) -> Column:
 def phrase_likeness(one: Column, other: Column) -> Column:
     """Likeness of two fingerprint columns; null if either is."""
     return _likeness(one, other)
+
+
+def edited_fingerprints(documents: DataFrame) -> DataFrame:
+    """Fingerprints of ``documents`` (``doc_id``, ``text``; others are ignored) and how they stand a large edit.
+
+    The edited text keeps the first half and ends with the beginning of the next document by
+    descending ``doc_id``; after the last comes the first. ``near_edited`` is the likeness to it,
+    ``near_next`` that to the next document. A null text is empty. Null ids come last; rows that
+    share an id follow their text. Documents are dealt into runs of consecutive ids; each run also
+    gets the first document of the run after it, so the next text is found within a run and texts
+    are shuffled once.
+    """
+    spark = documents.sparkSession
+    key = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
+    docs = documents.select(key.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    runs = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cuts = docs.approxQuantile("doc_id", [i / runs for i in range(1, runs)], 0.2 / runs)
+    cuts = F.array(*[F.lit(int(x)).cast("bigint") for x in sorted(set(cuts))]) if cuts else F.array().cast("array<bigint>")
+    run = -F.size(F.filter(cuts, lambda c: c < F.col("doc_id")))  # ascending runs hold descending ids
+    heads = docs.select("doc_id").groupBy(run.alias("run")).agg(F.max("doc_id").alias("head")).orderBy("run").collect()  # one row for each run
+    before = {h["head"]: heads[i - 1]["run"] for i, h in enumerate(heads)}  # the first head follows the last run
+    rows = docs.withColumns({"run": run, "copy": F.lit(0)})
+    if before:
+        moved = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
+        rows = rows.union(docs.where(F.col("doc_id").isin(list(before))).withColumns({"run": moved[F.col("doc_id")], "copy": F.lit(1)}))
+    order = Window.partitionBy("run").orderBy("copy", F.desc("doc_id"), "text")
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 2) as int))"), F.substring(F.col("next_text"), F.lit(1), half))
+    marked = (
+        rows.withColumns({"next_text": F.coalesce(F.lead("text").over(order), F.lit("")), "place": F.row_number().over(order)})
+        .withColumn("edited", edited)
+        .select(
+            "run", "place", "copy", "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+            phrase_fingerprint(F.col("text")).alias("fingerprint"), phrase_fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        )
+        .sortWithinPartitions("run", "place")
+    )
+    return marked.mapInArrow(
+        _compare_with_next,
+        "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID)))
+
+
+def _compare_with_next(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Likeness to the edited text and to the next row's; the last row of a run is a copy that only serves as next."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        yield from _compared(table)
+        held = table.slice(table.num_rows - 1).to_batches()[0]
+
+
+def _compared(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    own, edited = table.column("fingerprint").to_pylist(), table.column("edited_fingerprint").to_pylist()
+    real = [i for i, copy in enumerate(table.column("copy").to_pylist()[:-1]) if not copy]
+    if real:
+        rows = table.take(pa.array(real)).select(["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"])
+        rows = rows.append_column("near_edited", pa.array([fingerprint_likeness(own[i], edited[i]) for i in real]))
+        rows = rows.append_column("near_next", pa.array([fingerprint_likeness(own[i], own[i + 1]) for i in real]))
+        yield from rows.combine_chunks().to_batches()
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprints of the whole ``documents`` table, each compared with its edited text and the next document."""
+    return edited_fingerprints(read_table(spark, base, "documents"))

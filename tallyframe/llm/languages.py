@@ -9,7 +9,7 @@ chosen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ UNKNOWN = "und"
 PREDICTION = StructType().add("lang_pred", StringType()).add("score", DoubleType()).add("languages", ArrayType(StringType()))
 GRAMS = 1 << 16
 ROUNDS = 8
+BLOCK_CELLS = 1 << 22  # likelihoods held at once: words times languages
 PENALTY = 4.0  # times the logarithm of the number of words, for each further language
 
 
@@ -49,10 +50,12 @@ def _trigrams(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data = _letters()[data]
     inside = data != 32
     starts, ends = runs(inside, offsets)
-    wide = np.full(len(data) + 2, 32, np.uint32)
-    wide[1:-1] = data
-    grams = (wide[:-2] << 16) | (wide[1:-1] << 8) | wide[2:]
-    grams = ((grams * np.uint32(2654435761)) >> np.uint32(16))[inside].astype(np.int64)
+    before, after = np.full(len(data), 32, np.uint32), np.full(len(data), 32, np.uint32)
+    before[1:], after[:-1] = data[:-1], data[1:]
+    borders = offsets[(offsets > 0) & (offsets < len(data))]
+    before[borders] = after[borders - 1] = 32  # a text's trigrams don't depend on its neighbours
+    grams = (before << 16) | (data.astype(np.uint32) << 8) | after
+    grams = ((grams * np.uint32(2654435761)) >> np.uint32(16)).astype(np.uint16)[inside]
     lengths = ends - starts
     return grams, np.cumsum(lengths) - lengths, np.searchsorted(starts, offsets)
 
@@ -97,33 +100,59 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     return LanguageModel(names, np.log(weights / weights.sum(axis=1, keepdims=True)))
 
 
-def mixture_shares(model: LanguageModel, column: pa.Array) -> np.ndarray:
-    """Share of each language in each text, zero outside the chosen set; all zero without words."""
+def mixture_shares(model: LanguageModel, column: pa.Array, most: int = BLOCK_CELLS) -> np.ndarray:
+    """Share of each language in each text, zero outside the chosen set; all zero without words.
+
+    Likelihoods are held for blocks of words, ``most`` numbers at a time. If the texts need several
+    blocks, each pass over the words computes them again, so a long text under many languages
+    takes time in proportion to both but no more memory.
+    """
     grams, starts, first = _trigrams(column)
     shares = np.zeros((len(column), len(model.names)))
     full = np.flatnonzero(np.diff(first))
     if not len(full) or not model.names:
         return shares
-    log_like = np.stack([np.add.reduceat(w[grams], starts) for w in model.weights], axis=1)
-    best = log_like.max(axis=1, keepdims=True)
-    likes = np.exp(log_like - best)
     begins, words = first[:-1][full], np.diff(first)[full]
-    owner = np.repeat(np.arange(len(full)), words)
+    step = max(1, most // len(model.names))
+    ends = np.append(starts, len(grams))
+
+    def block(a: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Likelihood of the words from ``a`` on, the texts they belong to and each one's first word."""
+        b = min(a + step, len(starts))
+        own, inside = grams[ends[a] : ends[b]], starts[a:b] - starts[a]
+        log_like = np.stack([np.add.reduceat(w[own], inside) for w in model.weights], axis=1)
+        texts = np.arange(np.searchsorted(begins, a, side="right") - 1, np.searchsorted(begins, b))
+        return np.exp(log_like - log_like.max(axis=1, keepdims=True)), texts, np.maximum(begins[texts] - a, 0)
+
+    places = range(0, len(starts), step)
+    kept = [block(0)] if len(places) == 1 else None
+
+    def total(of_words: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum over each text's words of ``of_words``, given their likelihoods and texts."""
+        sums = np.zeros((len(full), len(model.names)))
+        for likes, texts, at in kept or map(block, places):
+            owner = np.repeat(texts, np.diff(np.append(at, len(likes))))
+            sums[texts] += np.add.reduceat(of_words(likes, owner), at)
+        return sums
+
+    def parts(likes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        weighted = likes * mix[owner]
+        return weighted / (weighted.sum(axis=1, keepdims=True) + 1e-300)
+
     mix = np.full((len(full), len(model.names)), 1 / len(model.names))
     for _ in range(ROUNDS):
-        parts = likes * mix[owner]
-        parts /= parts.sum(axis=1, keepdims=True) + 1e-300
-        mix = np.add.reduceat(parts, begins) / words[:, None]
+        mix = total(parts) / words[:, None]
+    # The k largest shares make the k-th set; running sums give the fit of all sets in one pass.
     order = np.argsort(-mix, axis=1, kind="stable")
-    chosen, top = np.zeros_like(mix), np.full(len(full), -np.inf)
-    kept = np.zeros_like(mix)
-    for k in range(len(model.names)):
-        kept[np.arange(len(full)), order[:, k]] = mix[np.arange(len(full)), order[:, k]] + 1e-12
-        share = kept / kept.sum(axis=1, keepdims=True)
-        fit = np.add.reduceat(np.log((likes * share[owner]).sum(axis=1) + 1e-300), begins) - PENALTY * k * np.log(words + 1)
-        better = fit > top
-        chosen[better], top[better] = share[better], fit[better]
-    shares[full] = chosen
+    ranked = np.take_along_axis(mix, order, axis=1) + 1e-12
+    fit = total(lambda likes, owner: np.log(np.cumsum(np.take_along_axis(likes, order[owner], axis=1) * ranked[owner], axis=1) + 1e-300))
+    held = np.cumsum(ranked, axis=1)
+    fit -= words[:, None] * np.log(held) + PENALTY * np.arange(len(model.names)) * np.log(words + 1)[:, None]
+    size = fit.argmax(axis=1)[:, None]
+    chosen = np.where(np.arange(len(model.names)) <= size, ranked / np.take_along_axis(held, size, axis=1), 0)
+    ordered = np.zeros_like(mix)
+    np.put_along_axis(ordered, order, chosen, axis=1)
+    shares[full] = ordered
     return shares
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import complaints as ops
 from ..sources.schemas import BANK_COMPLAINTS
 from ..sources.tables import TABLE_ORDER
-from .common import ARRIVAL_ORDER, earlier_batches, file_stream, replace_batch, run_until_caught_up, written_rows
+from .common import ARRIVAL_ORDER, file_stream, replace_batch, run_until_caught_up, written_rows
 
 CLEAN_SCHEMA = (
     "complaint_id string, date_received date, product string, issue string, company string, "
@@ -16,13 +16,29 @@ CLEAN_SCHEMA = (
 )
 
 
-def _first_new(batch: DataFrame, table: str, batch_id: int) -> DataFrame:
-    """Cleaned rows of the batch whose id is new: first in arrival order, unseen before."""
-    staged = batch.withColumn(TABLE_ORDER, F.col(ARRIVAL_ORDER)).drop(ARRIVAL_ORDER)
-    cleaned = ops.clean_complaints(ops.conform_complaints(staged))
-    firsts = ops.dedupe_complaints(cleaned)
-    seen = earlier_batches(batch.sparkSession, table, CLEAN_SCHEMA, batch_id).select("complaint_id")
-    return firsts.join(seen, "complaint_id", "left_anti")
+def _first_by_id(stream: DataFrame) -> DataFrame:
+    """Running state of the load: a row per complaint id and a row per landed file.
+
+    An id's row holds its first complaint in arrival order, and the times of the first and the
+    latest batch that brought it. A file's row counts the file's raw rows, dropped ones included.
+    Each batch outputs only the rows that it touched.
+    """
+    typed = ops.type_complaints(ops.conform_complaints(stream.withColumnRenamed(ARRIVAL_ORDER, TABLE_ORDER)))
+    values = F.struct(*[c for c in ops.CONFORMED_COLUMNS if c != "complaint_id"])
+    no_text, order = F.lit(None).cast("string"), F.col(TABLE_ORDER)
+    complaint = F.struct(F.when(ops.is_complete(), F.col("complaint_id")).alias("complaint_id"), no_text.alias("file"), values.alias("values"))
+    landed = F.struct(no_text.alias("complaint_id"), order["file"].alias("file"), F.when(F.lit(False), values).alias("values"))
+    entries = typed.select(F.explode(F.array(complaint, landed)).alias("entry"), TABLE_ORDER, F.current_timestamp().alias("batch_time"))
+    return (
+        entries.where("entry.complaint_id is not null or entry.file is not null")
+        .groupBy("entry.complaint_id", "entry.file")
+        .agg(
+            F.min_by("entry.values", TABLE_ORDER).alias("first"),
+            F.count(F.lit(1)).alias("rows"),
+            F.min("batch_time").alias("since"),
+            F.max("batch_time").alias("latest"),
+        )
+    )
 
 
 def load_complaints_incrementally(
@@ -34,34 +50,29 @@ def load_complaints_incrementally(
 ) -> None:
     """Append new clean complaints per batch; optionally keep monthly count deltas.
 
-    Layout under ``output_dir``: ``complaints/`` (clean rows by batch),
-    ``batches/`` (rows loaded and skipped per batch), ``monthly_deltas/`` and
-    ``_checkpoint/``.
+    Ids already loaded are known from the stream's keyed state, so a batch never reads what
+    earlier batches wrote. Layout under ``output_dir``: ``complaints/`` (clean rows by batch),
+    ``batches/`` (rows loaded and skipped per batch), ``monthly_deltas/`` and ``_checkpoint/``.
     """
-    table = f"{output_dir}/complaints"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        new = _first_new(batch, table, batch_id).cache()
-        replace_batch(new, table, batch_id)
-        loaded = new.count()
-        arrived = batch.count()
-        log = spark.createDataFrame(
-            [(batch_id, arrived, loaded, arrived - loaded)],
-            "batch long, rows_arrived long, rows_loaded long, rows_skipped long",
-        )
-        replace_batch(log.drop("batch"), f"{output_dir}/batches", batch_id)
+
+    def process(touched: DataFrame, batch_id: int) -> None:
+        touched = touched.cache()
+        new = touched.where("complaint_id is not null and since = latest").select("complaint_id", "first.*")
+        replace_batch(new, f"{output_dir}/complaints", batch_id)
+        arrived = F.coalesce(F.sum(F.when(F.col("file").isNotNull(), F.col("rows"))), F.lit(0))
+        loaded = F.count_if(F.col("complaint_id").isNotNull() & (F.col("since") == F.col("latest")))
+        log = touched.agg(arrived.alias("rows_arrived"), loaded.alias("rows_loaded"))
+        replace_batch(log.withColumn("rows_skipped", F.col("rows_arrived") - F.col("rows_loaded")), f"{output_dir}/batches", batch_id)
         if monthly:
             deltas = new.groupBy("company", F.trunc("date_received", "month").alias("complaint_month")).agg(
                 F.count(F.lit(1)).alias("complaints"),
                 F.sum(F.lit(1) - F.col("timely_response")).cast("long").alias("untimely"),
             )
             replace_batch(deltas, f"{output_dir}/monthly_deltas", batch_id)
-        new.unpersist()
-        batch.unpersist()
+        touched.unpersist()
 
-    stream = file_stream(spark, source, BANK_COMPLAINTS, files_per_batch)
-    run_until_caught_up(stream.writeStream.foreachBatch(process), f"{output_dir}/_checkpoint")
+    stream = _first_by_id(file_stream(spark, source, BANK_COMPLAINTS, files_per_batch))
+    run_until_caught_up(stream.writeStream.outputMode("update").foreachBatch(process), f"{output_dir}/_checkpoint")
 
 
 def loaded_complaints(spark: SparkSession, output_dir: str) -> DataFrame:

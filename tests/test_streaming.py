@@ -46,6 +46,37 @@ def test_incremental_load_equals_full_load_across_restarts(spark, tmp_path):
     assert loaded.loc["4", "date_received"] == dt.date(2023, 1, 5)
 
 
+def test_incremental_load_knows_earlier_ids_without_reading_its_output(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for k in range(6):
+        # Each file repeats all earlier ids, adds one and has a row without a date.
+        rows = [(str(i), "2024-01-01", f"from file {k}", "Yes") for i in range(k + 1)] + [("99", "bad", "A", "Yes")]
+        _export(spark, rows).coalesce(1).write.parquet(str(landing / f"part{k}"))
+        stream_complaints.load_complaints_incrementally(spark, str(landing / "*"), out, files_per_batch=None)
+        # Someone else takes the loaded rows away after each run.
+        (tmp_path / "out" / "complaints").rename(tmp_path / f"taken{k}")
+    for k in range(6):
+        taken = spark.read.parquet(str(tmp_path / f"taken{k}")).collect()
+        assert [(r.complaint_id, r.company) for r in taken] == [(str(k), f"from file {k}")]
+    log = spark.read.parquet(f"{out}/batches").orderBy("batch_id").collect()
+    assert [(r.rows_arrived, r.rows_loaded, r.rows_skipped) for r in log] == [(k + 2, 1, k + 1) for k in range(6)]
+
+
+def test_incremental_load_of_several_files_in_one_batch_and_of_no_usable_row(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    _export(spark, [("1", "bad", "A", "Yes"), (None, "2024-01-01", "A", "Yes")]).coalesce(1).write.parquet(str(landing / "part0"))
+    stream_complaints.load_complaints_incrementally(spark, str(landing / "*"), out, monthly=True)
+    assert stream_complaints.loaded_complaints(spark, out).count() == 0
+    assert stream_complaints.current_monthly(spark, out).count() == 0
+    for k in (1, 2):
+        _export(spark, [("7", "2024-01-01", f"file {k}", "Yes"), (str(k), "2024-01-01", "A", "No")]).coalesce(1).write.parquet(str(landing / f"part{k}"))
+    stream_complaints.load_complaints_incrementally(spark, str(landing / "*"), out, files_per_batch=None, monthly=True)
+    loaded = {r.complaint_id: r.company for r in stream_complaints.loaded_complaints(spark, out).collect()}
+    assert loaded == {"7": "file 1", "1": "A", "2": "A"}
+    last = spark.read.parquet(f"{out}/batches").orderBy("batch_id").collect()[-1]
+    assert (last.rows_arrived, last.rows_loaded, last.rows_skipped) == (4, 3, 1)
+
+
 def test_payment_duplicates_flag_earlier_payments_too(spark, tmp_path):
     from tallyframe.operators import audit
     from tallyframe.sources.schemas import CITY_PAYMENTS

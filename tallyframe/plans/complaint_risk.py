@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import complaint_patterns as patterns
 from ..operators import complaints as ops
-from ..sources.tables import TABLE_ORDER, read_table, with_table_order
+from ..session import ensure_checkpoint_dir
+from ..sources.tables import TABLE_ORDER, read_table, with_table_order, written_rows
 
 
 def complaint_export(spark: SparkSession, base: str) -> DataFrame:
@@ -83,8 +86,27 @@ def risk_queue_from_sql(spark: SparkSession, base: str, view_name: str = "compla
     return spark.sql(text)
 
 
-def complaint_quality(spark: SparkSession, base: str) -> DataFrame:
-    return patterns.quality_report(read_table(spark, base, "bank_complaints"))
+def complaint_quality(spark: SparkSession, base: str, history: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Quality checks of the raw export, appended with their time to the table ``history``.
+
+    Each run has its own entry, named by ``run_id``. A run repeated under its id, for example
+    after a failure, replaces its entry. Without ``history``, the table lies in the session's
+    shared folder. Returns this run's checks as they were written.
+    """
+    history = history or f"{ensure_checkpoint_dir(spark).rstrip('/')}/complaint-quality-history"
+    run_id = run_id or uuid.uuid4().hex
+    checks = patterns.quality_report(read_table(spark, base, "bank_complaints"))
+    (
+        checks.withColumns({"run_at": F.current_timestamp(), "run_id": F.lit(run_id)})
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(history)
+    )
+    return complaint_quality_history(spark, history).where(F.col("run_id") == run_id).select(checks.columns)
+
+
+def complaint_quality_history(spark: SparkSession, history: str) -> DataFrame:
+    """Checks of all runs so far: ``run_id`` and ``run_at`` beside the columns of a run."""
+    schema = "check_name string, column_name string, violations bigint, rows bigint, run_at timestamp, run_id string"
+    return written_rows(spark, history, schema)
 
 
 def complaint_product_state_totals(spark: SparkSession, base: str) -> DataFrame:

@@ -19,6 +19,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     # Remove checkpoint files of the rank helper once their data is no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Keyed state of the incremental jobs lies on disk, not in executor memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.driver.memory": "8g",
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
 }

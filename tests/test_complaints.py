@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import complaints as ops
+from tallyframe.plans import complaint_risk
 from tallyframe.sources.tables import TABLE_ORDER
 
 
@@ -65,3 +66,16 @@ def test_empty_input_gives_empty_queue(spark):
     rows = [("1", "junk", "Card", "Fees", "A", "NY", "No", "Yes")]
     clean = ops.dedupe_complaints(ops.clean_complaints(ops.conform_complaints(_raw(spark, rows))))
     assert ops.queue_from_complaints(clean).count() == 0
+
+
+def test_quality_history_has_one_entry_for_each_run(spark, data_root, tmp_path):
+    base, history = f"{data_root}/sf0.001", str(tmp_path / "history")
+    first = complaint_risk.complaint_quality(spark, base, history, "monday").collect()
+    complaint_risk.complaint_quality(spark, base, history, "123")
+    runs = complaint_risk.complaint_quality_history(spark, history)
+    before = {r.run_id: r.run_at for r in runs.select("run_id", "run_at").distinct().collect()}
+    assert set(before) == {"monday", "123"} and before["monday"] < before["123"]
+    complaint_risk.complaint_quality(spark, base, history, "123")  # the same run, tried again
+    runs = complaint_risk.complaint_quality_history(spark, history)
+    assert runs.count() == 2 * len(first) and runs.select("run_id", "run_at").distinct().count() == 2
+    assert sorted(first) == sorted(runs.where("run_id = 'monday'").select(*first[0].__fields__).collect())

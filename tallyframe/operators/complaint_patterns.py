@@ -173,3 +173,20 @@ def growth_drivers(complaints: DataFrame) -> DataFrame:
     order = [F.col("change").desc(), F.col("recent").desc(), F.col("product").asc_nulls_last(), F.col("issue").asc_nulls_last()]
     ranked = ordered_totals(rows, order, row_number="driver_rank")
     return ranked.select(F.col("driver_rank").cast("int").alias("driver_rank"), *rows.columns)
+
+
+def mix_adjusted_untimely(complaints: DataFrame) -> DataFrame:
+    """Untimely answers of each company against those that its mix of products explains.
+
+    ``expected_untimely`` gives every complaint the untimely share of its product over all
+    companies, a missing product being one of its own. ``ratio`` above 1 means more late answers
+    than the mix explains; it is null where none are expected.
+    """
+    late = F.count_if(F.col("timely_response") == 0)
+    cells = complaints.groupBy("company", "product").agg(F.count(F.lit(1)).alias("n"), late.alias("late"))
+    rates = cells.groupBy(F.col("product").alias("_product")).agg((F.sum("late") / F.sum("n")).alias("rate"))
+    out = cells.join(rates, F.col("product").eqNullSafe(F.col("_product"))).groupBy("company").agg(
+        F.sum("n").alias("complaints"), F.sum("late").alias("untimely"),
+        F.sum(F.col("n") * F.col("rate")).alias("expected_untimely"),
+    )
+    return out.withColumn("ratio", safe_divide(F.col("untimely"), F.col("expected_untimely")))

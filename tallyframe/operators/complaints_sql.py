@@ -152,6 +152,16 @@ SELECT CASE grouping(product, state) WHEN 0 THEN 'detail' WHEN 1 THEN 'product'
 FROM complaints GROUP BY ROLLUP (product, state)
 """
 
+MIX_ADJUSTED_UNTIMELY_SQL = _CLEAN + """
+, rated AS (
+    SELECT company, timely_response = 0 AS late, avg(CASE WHEN timely_response = 0 THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY product) AS rate
+    FROM complaints
+)
+SELECT company, count(*) AS complaints, count(*) FILTER (late) AS untimely, sum(rate) AS expected_untimely,
+       count(*) FILTER (late) / nullif(sum(rate), 0) AS ratio
+FROM rated GROUP BY company
+"""
+
 _WINDOWED = _CLEAN + """
 , latest AS (SELECT max(complaint_month) AS m FROM monthly),
 aged AS (

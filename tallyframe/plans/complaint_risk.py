@@ -135,3 +135,7 @@ def product_month_distinct(spark: SparkSession, base: str) -> DataFrame:
 
 def complaint_growth_drivers(spark: SparkSession, base: str) -> DataFrame:
     return patterns.growth_drivers(_deduped(spark, base))
+
+
+def company_mix_adjusted_untimely(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.mix_adjusted_untimely(_deduped(spark, base))

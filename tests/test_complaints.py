@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyframe.operators import complaints as ops
+from tallyframe.operators.complaint_patterns import mix_adjusted_untimely
 from tallyframe.plans import complaint_risk
 from tallyframe.sources.tables import TABLE_ORDER
 
@@ -79,3 +80,10 @@ def test_quality_history_has_one_entry_for_each_run(spark, data_root, tmp_path):
     runs = complaint_risk.complaint_quality_history(spark, history)
     assert runs.count() == 2 * len(first) and runs.select("run_id", "run_at").distinct().count() == 2
     assert sorted(first) == sorted(runs.where("run_id = 'monday'").select(*first[0].__fields__).collect())
+
+
+def test_late_answers_against_the_product_mix(spark):
+    # Loans are late in 2 of 4 complaints, complaints without a product in 1 of 2, cards never.
+    rows = [("A", "loan", 0), ("A", "loan", 0), ("A", None, 1), ("B", "loan", 1), ("B", "loan", 1), ("B", None, 0), ("B", "card", 1), ("C", "card", 1)]
+    got = mix_adjusted_untimely(spark.createDataFrame(rows, "company string, product string, timely_response int")).orderBy("company").collect()
+    assert [tuple(r) for r in got] == [("A", 3, 2, 1.5, pytest.approx(4 / 3)), ("B", 4, 1, 1.5, pytest.approx(2 / 3)), ("C", 1, 0, 0.0, None)]

@@ -10,6 +10,9 @@ from ..sources.tables import written_rows
 
 ARRIVAL_ORDER = "_arrival"
 BATCH = "batch_id"
+# Files taken into one batch unless a job counts them. Each batch has fixed costs, such as saving all
+# partitions of the state, so many small files share one.
+BATCH_BYTES = 1 << 30
 
 
 def landing_glob(base: str, table: str) -> str:
@@ -22,12 +25,15 @@ def file_stream(
 ) -> DataFrame:
     """Stream of rows of the Parquet files matching ``source``, oldest files first.
 
+    A batch takes ``files_per_batch`` files, or by default as many as hold ``BATCH_BYTES``.
     Adds ``_arrival``: (file modification time, file path, row index), which
     orders rows the way they landed.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", False)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     df = reader.parquet(source)
     return df.withColumn(
         ARRIVAL_ORDER,

@@ -45,7 +45,7 @@ def load_complaints_incrementally(
     spark: SparkSession,
     source: str,
     output_dir: str,
-    files_per_batch: int | None = 1,
+    files_per_batch: int | None = None,
     monthly: bool = False,
 ) -> None:
     """Append new clean complaints per batch; optionally keep monthly count deltas.

@@ -121,3 +121,18 @@ def test_invoice_stream_scores_each_invoice_once(spark, tmp_path):
     assert sorted(scored.index) == ["a", "c"]
     assert abs(scored.loc["a", "late_probability"] - 1 / (1 + np.exp(-(-1 + 1.0 + 0.1)))) < 1e-12
     assert invoices.rejected_invoices(spark, out).toPandas()["invoice_id"].tolist() == ["b"]
+
+
+def _landed_complaint_files(spark, landing, files):
+    for k in range(files):
+        rows = [(str(k), "2024-01-01", "A", "Yes"), ("0", "2024-02-01", "B", "No")]
+        _export(spark, rows).coalesce(1).write.parquet(str(landing / f"part{k}"))
+
+
+def test_many_small_complaint_files_share_a_batch(spark, tmp_path):
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    _landed_complaint_files(spark, landing, 5)
+    stream_complaints.load_complaints_incrementally(spark, str(landing / "*"), out, monthly=True)
+    log = spark.read.parquet(f"{out}/batches").collect()
+    assert [(r.rows_arrived, r.rows_loaded, r.rows_skipped) for r in log] == [(10, 5, 5)]
+    assert [tuple(r) for r in stream_complaints.current_monthly(spark, out).collect()] == [("A", dt.date(2024, 1, 1), 5, 0.0)]

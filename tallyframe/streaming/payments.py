@@ -13,7 +13,7 @@ KEY_SCHEMA = "payment_id bigint, agency string, payee_name string, check_amount
 
 
 def flag_duplicates_incrementally(
-    spark: SparkSession, source: str, output_dir: str, files_per_batch: int | None = 1
+    spark: SparkSession, source: str, output_dir: str, files_per_batch: int | None = None
 ) -> None:
     """Per batch: store the cleaned payments and emit every newly flagged payment.
 

@@ -136,3 +136,17 @@ def test_many_small_complaint_files_share_a_batch(spark, tmp_path):
     log = spark.read.parquet(f"{out}/batches").collect()
     assert [(r.rows_arrived, r.rows_loaded, r.rows_skipped) for r in log] == [(10, 5, 5)]
     assert [tuple(r) for r in stream_complaints.current_monthly(spark, out).collect()] == [("A", dt.date(2024, 1, 1), 5, 0.0)]
+
+
+def test_many_small_payment_files_share_a_batch(spark, tmp_path):
+    from tallyframe.sources.schemas import CITY_PAYMENTS
+    from tallyframe.streaming import payments
+
+    landing, out = tmp_path / "landing", str(tmp_path / "out")
+    for k in range(4):
+        row = (k, "A", f"P{k // 2}" if k < 2 else f"Q{k}", 10.0, 2024, "2024-01-01", None, None, None, "D", None, None, None, None, f"doc{k}")
+        spark.createDataFrame([row], CITY_PAYMENTS).coalesce(1).write.parquet(str(landing / f"part{k}"))
+    payments.flag_duplicates_incrementally(spark, str(landing / "*"), out)
+    assert [r.batch_id for r in spark.read.parquet(f"{out}/payments").select("batch_id").distinct().collect()] == [0]
+    flags = {r.payment_id: r.duplicate_like for r in payments.current_duplicate_flags(spark, out).collect()}
+    assert flags == {0: 1, 1: 1, 2: 0, 3: 0}

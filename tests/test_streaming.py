@@ -150,3 +150,16 @@ def test_many_small_payment_files_share_a_batch(spark, tmp_path):
     assert [r.batch_id for r in spark.read.parquet(f"{out}/payments").select("batch_id").distinct().collect()] == [0]
     flags = {r.payment_id: r.duplicate_like for r in payments.current_duplicate_flags(spark, out).collect()}
     assert flags == {0: 1, 1: 1, 2: 0, 3: 0}
+
+
+def test_many_small_invoice_files_share_a_batch(spark, tmp_path):
+    from tallyframe.sources.schemas import RECEIVABLE_INVOICES
+    from tallyframe.streaming import invoices
+
+    landing, out = tmp_path / "landing", tmp_path / "out"
+    for k in range(4):
+        row = (f"i{k}", "c", dt.date(2024, 1, 1), dt.date(2024, 2, 1), 100.0, "SMB", 30, 0.5, 1.0, 0, 1.0, 0.0, 0)
+        spark.createDataFrame([row], RECEIVABLE_INVOICES).coalesce(1).write.parquet(str(landing / f"part{k}"))
+    invoices.score_invoices_incrementally(spark, str(landing / "*"), str(out), {"intercept": -1.0, "prior_late_rate": 2.0}, ["prior_late_rate"])
+    assert invoices.scored_invoices(spark, str(out)).count() == 4
+    assert [f.name for f in (out / "_checkpoint_scored" / "commits").iterdir() if f.name.isdigit()] == ["0"]

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from .audit import hash_uniform
 
 EULER_GAMMA = 0.5772156649
+SCORED_TOGETHER = 2048
 
 NODE_SCHEMA = T.StructType(
     [
@@ -90,21 +91,24 @@ def fit_isolation_forest(
         raise ValueError("isolation forest needs at least one row")
     psi = min(max_samples, n)
     # Each tree draws its own psi rows: those with the smallest hash of (seed, tree, id). A
-    # threshold on the hash first leaves a margin above psi, so only drawn rows are copied.
-    narrow = features.select(id_col, *feature_cols)
-    trees = F.array(*[F.lit(t) for t in range(n_trees)])
-    draw = lambda tree: hash_uniform(seed, F.concat_ws(":", F.lit("forest"), tree.cast("string"), F.col(id_col).cast("string")))
+    # threshold on the hash first leaves a margin above psi, so only drawn rows are copied. The
+    # drawn rows are cached: hashing every row for every tree is the costly part and happens once.
+    texts = features.select(id_col, *feature_cols, F.col(id_col).cast("string").alias("_id_text"))
+    keys = F.array(*[F.lit(f"forest:{t}") for t in range(n_trees)])
+    pairs = texts.select("*", F.posexplode(keys).alias("tree", "_key"))
+    drawn = pairs.withColumn("_draw", hash_uniform(seed, F.concat_ws(":", "_key", "_id_text"))).drop("_key", "_id_text")
     limit = min(1.0, (1.3 * psi + 30) / n)
     while True:
-        candidates = narrow.withColumn("tree", F.explode(F.filter(trees, lambda t: draw(t) < limit)))
+        candidates = drawn.where(F.col("_draw") < limit).cache()
         if limit == 1.0:
             break
         sizes = candidates.groupBy("tree").count().agg(F.min("count"), F.count(F.lit(1))).first()
         if sizes[1] == n_trees and sizes[0] >= psi:
             break
+        candidates.unpersist()
         limit = min(1.0, 2 * limit)
-    w = Window.partitionBy("tree").orderBy(draw(F.col("tree")), F.col(id_col))
-    samples = candidates.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi).drop("_k")
+    w = Window.partitionBy("tree").orderBy("_draw", id_col)
+    samples = candidates.withColumn("_k", F.row_number().over(w)).where(F.col("_k") <= psi).drop("_k", "_draw")
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     grow = _grower(feature_cols, seed, max_depth, id_col)
     nodes = samples.groupBy("tree").applyInPandas(grow, schema=NODE_SCHEMA)
@@ -119,41 +123,41 @@ def score_isolation_forest(
     trees = sorted(table["tree"].unique())
     width = int(table["node"].max()) + 1
     shape = (len(trees), width)
-    feat = np.full(shape, -1, dtype=np.int64)
+    feat = np.zeros(shape, dtype=np.int64)
     thr = np.zeros(shape)
-    left = np.zeros(shape, dtype=np.int64)
-    right = np.zeros(shape, dtype=np.int64)
+    # Children of node i are at 2 * i + (value <= threshold); a leaf leads to itself.
+    child = np.tile(np.repeat(np.arange(width), 2), (len(trees), 1))
     leaf_len = np.zeros(shape)
     pos = {t: i for i, t in enumerate(trees)}
     ti = table["tree"].map(pos).to_numpy()
     ni = table["node"].to_numpy()
-    feat[ti, ni] = table["feature"].to_numpy()
-    thr[ti, ni] = table["threshold"].fillna(0.0).to_numpy()
-    left[ti, ni] = table["left"].to_numpy()
-    right[ti, ni] = table["right"].to_numpy()
     leaf_len[ti, ni] = table["depth"].to_numpy() + average_path_length(table["size"].to_numpy())
+    inner = table["feature"].to_numpy() >= 0
+    ti, ni, split = ti[inner], ni[inner], table[inner]
+    feat[ti, ni] = split["feature"].to_numpy()
+    thr[ti, ni] = split["threshold"].to_numpy()
+    child[ti, 2 * ni] = split["right"].to_numpy()
+    child[ti, 2 * ni + 1] = split["left"].to_numpy()
+    depth = table.groupby("tree")["depth"].max().loc[trees].tolist()
     norm = float(average_path_length(np.array([psi]))[0]) or 1.0
     sc = features.sparkSession.sparkContext
-    model = sc.broadcast((feat, thr, left, right, leaf_len, norm))
+    model = sc.broadcast((feat, thr, child, leaf_len, depth, norm))
 
     @F.pandas_udf(T.DoubleType())
     def score(*cols: pd.Series) -> pd.Series:
-        f_, t_, l_, r_, len_, c_ = model.value
+        feat, thr, child, leaf_len, depth, norm = model.value
         x = np.column_stack([c.to_numpy(dtype=float) for c in cols])
-        n_trees, rows = f_.shape[0], len(x)
-        tree = np.arange(n_trees)[:, None]
-        row = np.arange(rows)[None, :]
-        node = np.zeros((n_trees, rows), dtype=np.int64)
-        # Walk every tree for every row at once, one depth level per step.
-        while True:
-            fk = f_[tree, node]
-            inner = fk >= 0
-            if not inner.any():
-                break
-            val = x[row, np.where(inner, fk, 0)]
-            nxt = np.where(val <= t_[tree, node], l_[tree, node], r_[tree, node])
-            node = np.where(inner, nxt, node)
-        mean_path = len_[tree, node].mean(axis=0)
-        return pd.Series(np.power(2.0, -mean_path / c_))
+        paths = np.zeros(len(x))
+        # All rows of a block go down one tree together; a block and a tree fit the processor's cache.
+        for start in range(0, len(x), SCORED_TOGETHER):
+            block = x[start:start + SCORED_TOGETHER]
+            values, first = block.ravel(), np.arange(len(block)) * block.shape[1]
+            for f, t, c, length, levels in zip(feat, thr, child, leaf_len, depth):
+                node = np.zeros(len(block), dtype=np.int64)
+                for _ in range(levels):
+                    below = values[first + f[node]] <= t[node]
+                    node = c[2 * node + below]
+                paths[start:start + len(block)] += length[node]
+        return pd.Series(np.power(2.0, -(paths / len(depth)) / norm))
 
     return features.withColumn(name, score(*[F.col(c) for c in feature_cols]))

@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tallyframe.operators import forest
 
@@ -42,3 +43,11 @@ def test_average_path_length_edges():
     n = 256.0
     assert np.isclose(forest.average_path_length(np.array([n]))[0],
                       2 * (math.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n)
+
+
+def test_rows_are_drawn_once_for_all_uses(spark):
+    df = spark.range(2000).select(F.col("id").alias("payment_id"), F.rand(1).alias("a"))
+    nodes, psi = forest.fit_isolation_forest(df, ["a"], n_trees=5, max_samples=16)
+    assert "InMemoryTableScan" in nodes._jdf.queryExecution().toString()
+    roots = nodes.where("node = 0").select("tree", "size").collect()
+    assert sorted((r.tree, r["size"]) for r in roots) == [(t, psi) for t in range(5)]

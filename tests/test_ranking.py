@@ -3,7 +3,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.ranking import average_rank_pct, exact_quantiles, ordered_totals, percent_rank_strict
+from tallyframe.functions.ranking import average_rank_pct, exact_quantiles, ordered_totals, percent_rank_strict, value_positions
 
 
 def _frame(spark, values, parts=3):
@@ -59,3 +59,15 @@ def test_results_do_not_depend_on_partitioning(spark):
         out = average_rank_pct(df, "v", "pct", by=["g"]).toPandas().sort_values("id")
         outs.append(out["pct"].tolist())
     assert outs[0] == outs[1]
+
+
+def test_group_totals_reach_the_values_without_a_shuffle_by_group(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        places = value_positions(_frame(spark, [2.0, 1.0, 5.0, 2.0, 7.0, 5.0]), "v", by=["g"])
+        assert "SortMergeJoin" not in places._jdf.queryExecution().executedPlan().toString()
+        assert {(r.g, r.v, r["_below"], r["_n"]) for r in places.collect()} == {(0, 2.0, 0, 2), (1, 1.0, 0, 2), (1, 7.0, 1, 2), (2, 5.0, 0, 2)}
+    finally:
+        spark.conf.set(threshold, before)

@@ -93,10 +93,11 @@ def fit_isolation_forest(
     # Each tree draws its own psi rows: those with the smallest hash of (seed, tree, id). A
     # threshold on the hash first leaves a margin above psi, so only drawn rows are copied. The
     # drawn rows are cached: hashing every row for every tree is the costly part and happens once.
-    texts = features.select(id_col, *feature_cols, F.col(id_col).cast("string").alias("_id_text"))
+    id_text = F.coalesce(F.concat(F.lit(":"), F.col(id_col).cast("string")), F.lit(""))
+    texts = features.select(id_col, *feature_cols, id_text.alias("_id_text"))
     keys = F.array(*[F.lit(f"forest:{t}") for t in range(n_trees)])
     pairs = texts.select("*", F.posexplode(keys).alias("tree", "_key"))
-    drawn = pairs.withColumn("_draw", hash_uniform(seed, F.concat_ws(":", "_key", "_id_text"))).drop("_key", "_id_text")
+    drawn = pairs.withColumn("_draw", hash_uniform(seed, F.concat("_key", "_id_text"))).drop("_key", "_id_text")
     limit = min(1.0, (1.3 * psi + 30) / n)
     while True:
         candidates = drawn.where(F.col("_draw") < limit).cache()

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.operators import audit as ops
 from tallyframe.operators import spend_patterns as patterns
+from tallyframe.plans import spend_audit
 
 COLS = ("payment_id bigint, agency string, payee_name string, check_amount double, fiscal_year int, "
         "issue_date string, industry string, spending_category string, contract_id string, department string, "
@@ -135,3 +136,19 @@ def test_hot_payee_matches_brute_force(spark):
         assert dup[r.payment_id] == int(len(same) > 1)
         gap = (r.issue_date - pdf[pdf.payee_name == r.payee_name].issue_date).map(lambda d: d.days)
         assert freq.loc[r.payment_id, "prior_7"] == ((gap >= 1) & (gap <= 7)).sum()
+
+
+def test_scoring_plans_from_kept_rows(spark):
+    """A second scoring of the same payments would otherwise plan everything before it once more."""
+    flags, anomaly = spend_audit.forest_scores(_fixture(spark, copies=3), n_trees=4)
+    scores = ops.evidence_scores(flags, anomaly)
+    for df in (flags, anomaly, scores):
+        assert len(df._jdf.queryExecution().analyzed().toString().splitlines()) < 100
+    assert scores.count() == flags.count() == 18
+
+
+def test_duplicates_match_missing_values_and_every_key(spark):
+    rows = [(1, "A", "P", 5.0, None), (2, "A", "P", 5.0, None), (3, "A", "P", 5.0, "x"), (4, "A", "P", None, None), (5, "B", "P", 5.0, None)]
+    df = spark.createDataFrame(rows, "payment_id int, agency string, payee_name string, check_amount double, issue_date string")
+    got = {r["payment_id"]: r["duplicate_like"] for r in ops.duplicate_flags(df).collect()}
+    assert got == {1: 1, 2: 1, 3: 0, 4: 0, 5: 0}

@@ -3,7 +3,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions.ranking import average_rank_pct, exact_quantiles, ordered_totals, percent_rank_strict, value_positions
+from tallyframe.functions.ranking import average_rank_pct, average_rank_pcts, exact_quantiles, narrowed_quantiles, ordered_totals, percent_rank_strict, top_rows, value_positions
 
 
 def _frame(spark, values, parts=3):
@@ -71,3 +71,27 @@ def test_group_totals_reach_the_values_without_a_shuffle_by_group(spark):
         assert {(r.g, r.v, r["_below"], r["_n"]) for r in places.collect()} == {(0, 2.0, 0, 2), (1, 1.0, 0, 2), (1, 7.0, 1, 2), (2, 5.0, 0, 2)}
     finally:
         spark.conf.set(threshold, before)
+
+
+def test_quantiles_from_a_narrow_range_equal_those_of_a_full_sort(spark):
+    rng = np.random.default_rng(5)
+    values = np.round(rng.normal(0, 40, 900), 1).tolist() + [7.5] * 60 + [float("inf"), -1e300, 0.0]
+    df = _frame(spark, values).withColumn("v", F.when(F.col("id") % 11 != 0, F.col("v"))).cache()
+    wanted = {"low": 0.1, "med": 0.5, "p90": 0.9}
+    got = narrowed_quantiles(df, "v", wanted, by=["g"]).orderBy("g").collect()
+    assert got == exact_quantiles(df, "v", wanted, by=["g"]).orderBy("g").collect()
+
+
+def test_top_rows_are_the_first_of_a_full_sort(spark):
+    df = _frame(spark, [float(i * 7 % 50) for i in range(400)]).cache()
+    order = [F.col("v").desc(), F.col("id")]
+    for size in (1, 37, 200, 400, 900):
+        want = [r["id"] for r in df.orderBy(*order).limit(size).collect()]
+        assert [r["id"] for r in top_rows(df, "v", "id", size).orderBy(*order).collect()] == want
+
+
+def test_average_rank_percentiles_of_several_values_keep_nulls_and_ties(spark):
+    df = _frame(spark, [1.0, 2.0, 2.0, None])
+    got = average_rank_pcts(df, {"up": F.col("v"), "down": -F.col("v")}).orderBy("id").collect()
+    assert [r["up"] for r in got] == [1 / 3, 2.5 / 3, 2.5 / 3, None]
+    assert [r["down"] for r in got] == [1.0, 0.5, 0.5, None]

@@ -134,3 +134,21 @@ def test_published_comparisons(spark, data_root):
     assert set(stability) == {"ari", "intercept", *ops.REGRESSION_PREDICTORS}
     assert all(r.lower_95 <= r.replicate_mean <= r.upper_95 and r.replicates == 10 for r in stability.values())
     assert 0.3 < stability["ari"].replicate_mean <= 1
+
+
+def test_nearest_centres_need_no_room_for_all_distances():
+    import tracemalloc
+
+    import numpy as np
+
+    from tallyframe.operators.segments import _nearest
+
+    points = np.asfortranarray(np.random.default_rng(3).integers(-3, 4, (20_000, 4)) / 2.0)
+    centres = np.repeat(points[:20], 2, axis=0)  # every centre twice: the first of equals wins
+    tracemalloc.start()
+    label, distance = _nearest(points, centres)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    wanted = ((points[:, None, :] - centres) ** 2).sum(axis=2)
+    assert (label == wanted.argmin(axis=1)).all() and (distance == wanted.min(axis=1)).all()
+    assert peak < wanted.nbytes

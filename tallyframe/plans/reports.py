@@ -121,7 +121,7 @@ def payment_risk_backtest(spark: SparkSession, base: str, output_dir: str | None
 
 def spend_audit_report(spark: SparkSession, base: str, output_dir: str | None = None) -> DataFrame:
     """Top-250 review queue; queue and headline metrics, with the recall of injected anomalies, written when asked."""
-    payments = spend_audit.clean_payments(spark, base).cache()
+    payments = spend_audit.clean_payments(spark, base).select(*spend_audit.AUDITED).cache()
     flags, _, queue = spend_audit.scored_queue(payments)
     queue = queue.cache()
     if output_dir:

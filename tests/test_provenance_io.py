@@ -86,6 +86,26 @@ def test_csv_scan_columns_cap_and_dates(spark, tmp_path):
     assert files.csv_scan(spark, str(tmp_path / "c"), row_cap=2).count() == 2
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_csv_scan_reads_one_file_in_several_tasks(spark, tmp_path, line_end):
+    # made-up records: line breaks, commas and quotes within quotes, stray quotes, empty fields
+    texts = ['plain', '"a, ""b"""', '"two\nlines"', '"ends with ""\n"', '"\n\n,""\n,x"', '5" pipe', '', '"crlf\r\nwithin"', 'ü ß',
+             '"' + "long, ""text""\n".replace('"', '""') * 40 + '"', '"x" y', '" padded "', "it's"]
+    lines = [f"{i},{texts[i % len(texts)]},end{i}" for i in range(100)]
+    (tmp_path / "one.csv").write_bytes(line_end.join(["id,text,last", *lines, ""]).encode())
+    whole = files.csv_scan(spark, str(tmp_path / "one.csv"))
+    want = [tuple(r) for r in whole.collect()]
+    assert len(want) == 100 and want[2][1] == "two\nlines" and want[5][1] == '5" pipe'
+    for size in (61, 500, 1500):
+        parts = files.csv_scan(spark, str(tmp_path / "one.csv"), split_bytes=size)
+        assert parts.rdd.getNumPartitions() > 3
+        assert [tuple(r) for r in parts.collect()] == want
+    (tmp_path / "old.csv").write_bytes(b"id,text\r1,a\r2,b\r")
+    assert [tuple(r) for r in files.csv_scan(spark, str(tmp_path / "old.csv"), split_bytes=5).collect()] == [("1", "a"), ("2", "b")]
+    capped = files.csv_scan(spark, str(tmp_path / "one.csv"), ["last"], row_cap=7, split_bytes=500)
+    assert [r["last"] for r in capped.collect()] == [f"end{i}" for i in range(7)]
+
+
 def test_nested_numbers_are_checked_before_publishing(spark, tmp_path):
     schema = "id int, x double, m map<string, struct<amounts: array<double>, note: string>>"
     clean = [(1, 1.0, {"a": ([1.0, None], None), "b": (None, "n")}), (2, None, None), (3, 2.0, {"a": None})]
